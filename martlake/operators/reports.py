@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 from martlake.functions.dates import as_date, month_start
 from martlake.functions.sqltext import CLEAN_LINES, CUR_ORDERS, status_sql
 
-PRICE = F.coalesce(F.col("list_price"), F.lit(0))
+
+
+def _price():
+    """List price with a missing price counted as 0."""
+    return F.coalesce(F.col("list_price"), F.lit(0))
 
 
 def daily_revenue(orders: DataFrame, day: str | dt.date | None = None) -> DataFrame:
@@ -82,7 +86,7 @@ def product_sales(
     )
     out = priced.groupBy(by).agg(
         F.sum("qty").cast("bigint").alias("units"),
-        F.sum(F.col("qty") * PRICE).cast("bigint").alias("revenue"),
+        F.sum(F.col("qty") * _price()).cast("bigint").alias("revenue"),
     )
     if by == "category_id":
         names = categories.select("category_id", F.trim("category_name").alias("category_name"))
@@ -119,7 +123,7 @@ def category_revenue_rollup(
         priced.rollup("category_id", "month")
         .agg(
             F.sum("qty").cast("bigint").alias("units"),
-            F.sum(F.col("qty") * PRICE).cast("bigint").alias("revenue"),
+            F.sum(F.col("qty") * _price()).cast("bigint").alias("revenue"),
             F.grouping_id().alias("_gid"),
         )
         .select(

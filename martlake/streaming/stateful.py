@@ -1,0 +1,213 @@
+"""Streams whose per-key logic needs custom state (``applyInPandasWithState``).
+
+* Order revenue: a revised order must retract its earlier contribution, so the
+  last counted version of every order is kept as state and each new version
+  emits (-old, +new) deltas per day.
+* Low-stock alerts: an alert is the first movement, in event-time order, that
+  takes a product's running stock from not-low to low.  Movements arrive out of
+  order, so each product keeps the movements still inside the lateness window;
+  those older than the watermark are folded into a running base, because no
+  earlier movement can arrive any more.  State per product is therefore the
+  base plus at most one lateness window of movements.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from martlake.functions.labels import status_code
+from martlake.operators.reports import DAILY_REVENUE_SQL
+from martlake.streaming.common import latest_per_key, publish, read_published
+
+_DELTA_SCHEMA = "day int, d_orders long, d_revenue long"
+_ORDER_STATE = "loaded long, day int, counted boolean, total long"
+
+
+def _order_versions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    batch = pd.concat(list(pdfs), ignore_index=True)
+    newest = batch.sort_values("loaded", kind="stable").iloc[-1]
+    if state.exists:
+        old_loaded, old_day, old_counted, old_total = state.get
+        if old_loaded >= newest["loaded"]:
+            return
+    else:
+        old_counted = False
+    rows = []
+    if old_counted:
+        rows.append((old_day, -1, -old_total))
+    counted = bool(newest["counted"])
+    total = 0 if pd.isna(newest["total"]) else int(newest["total"])
+    if counted:
+        rows.append((int(newest["day"]), 1, total))
+    state.update((int(newest["loaded"]), int(newest["day"]), counted, total))
+    if rows:
+        yield pd.DataFrame(rows, columns=["day", "d_orders", "d_revenue"])
+
+
+def start_order_revenue(orders: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Daily count and value of current, non-returned orders from a stream of order versions.
+
+    An order counts when its status code is known and not RETURNED; a later
+    version (greater ``loaded_at``) replaces the earlier one's contribution,
+    and an exact repeat changes nothing.
+    """
+    status = status_code("status")
+    versions = orders.select(
+        "order_id",
+        F.unix_micros("loaded_at").alias("loaded"),
+        F.unix_date("order_date").alias("day"),
+        "total",
+        (status.isNotNull() & (status != "RETURNED")).alias("counted"),
+    )
+    deltas = versions.groupBy("order_id").applyInPandasWithState(
+        _order_versions, _DELTA_SCHEMA, _ORDER_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.groupBy("day").agg(F.sum("d_orders").alias("d_orders"), F.sum("d_revenue").alias("d_revenue")),
+                out, batch_id)
+
+    return (
+        deltas.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def published_order_revenue(spark: SparkSession, out: str) -> DataFrame:
+    pub = read_published(spark, out, "day int, d_orders long, d_revenue long")
+    return (
+        pub.groupBy("day")
+        .agg(F.sum("d_orders").alias("order_count"), F.sum("d_revenue").alias("revenue"))
+        .where(F.col("order_count") > 0)
+        .select(F.date_from_unix_date("day").alias("order_date"), "order_count", F.col("revenue").cast("bigint"))
+    )
+
+
+_ALERT_SCHEMA = "product_id string, alert_us long, movement_id long, on_hand long, final boolean"
+_ALERT_STATE = (
+    "base long, max_qty long, done boolean, shown boolean, "
+    "buf_ts array<long>, buf_id array<long>, buf_delta array<long>"
+)
+
+
+def _is_low(on_hand: int, max_qty, pct: int) -> bool:
+    return max_qty is not None and on_hand * 100 < max_qty * pct
+
+
+def _alerts(pct: int):
+    def track(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        product = key[0]
+        batch = pd.concat(list(pdfs), ignore_index=True) if not state.hasTimedOut else None
+        if state.exists:
+            base, max_qty, done, shown, buf_ts, buf_id, buf_delta = state.get
+            buf = pd.DataFrame({"ts": list(buf_ts), "movement_id": list(buf_id), "delta": list(buf_delta)})
+        else:
+            first = batch.iloc[0]
+            base = int(first["opening"])
+            max_qty = None if pd.isna(first["max_qty"]) else int(first["max_qty"])
+            done, shown = False, False
+            buf = pd.DataFrame({"ts": [], "movement_id": [], "delta": []})
+        if done:
+            return
+        if batch is not None and len(batch):
+            fresh = batch.sort_values("received").drop_duplicates("movement_id")
+            fresh = fresh[~fresh["movement_id"].isin(buf["movement_id"])]
+            fresh = fresh.rename(columns={"ts": "_event", "ts_us": "ts"})
+            buf = pd.concat([buf, fresh[["ts", "movement_id", "delta"]]], ignore_index=True)
+        buf = buf.astype("int64").sort_values(["ts", "movement_id"], kind="stable").reset_index(drop=True)
+        running = base + buf["delta"].cumsum()
+        low = [_is_low(int(v), max_qty, pct) for v in running]
+        before = [_is_low(base, max_qty, pct)] + low[:-1]
+        hit = next((i for i in range(len(buf)) if low[i] and not before[i]), None)
+        watermark = state.getCurrentWatermarkMs() * 1000
+        out = []
+        if hit is not None and buf.at[hit, "ts"] < watermark:
+            out.append((product, int(buf.at[hit, "ts"]), int(buf.at[hit, "movement_id"]), int(running[hit]), True))
+            state.update((0, max_qty, True, True, [], [], []))
+        else:
+            settled = buf["ts"] < watermark
+            base = int(base + buf.loc[settled, "delta"].sum())
+            buf = buf.loc[~settled]
+            if hit is not None:
+                out.append((product, int(buf.at[hit, "ts"]), int(buf.at[hit, "movement_id"]), int(running[hit]), False))
+                shown = True
+            elif shown:
+                out.append((product, None, None, None, False))
+                shown = False
+            state.update((base, max_qty, False, shown, buf["ts"].tolist(), buf["movement_id"].tolist(),
+                          buf["delta"].tolist()))
+            if len(buf):
+                state.setTimeoutTimestamp(int(buf["ts"].max()) // 1000 + 1)
+        if out:
+            yield pd.DataFrame(out, columns=["product_id", "alert_us", "movement_id", "on_hand", "final"])
+
+    return track
+
+
+def start_low_stock_alerts(
+    stock: DataFrame, movements: DataFrame, out: str, checkpoint: str, threshold_pct: int = 50,
+    lateness: str = "3 days", trigger: dict | None = None,
+) -> StreamingQuery:
+    """First low-stock crossing per product, in event-time order, from a movement stream.
+
+    Alerts older than the watermark are final; newer ones are provisional and
+    are replaced (or withdrawn) when a late movement changes the history.  The
+    published table always holds each product's current alert.
+    """
+    opening = stock.select(
+        "product_id", F.col("on_hand").cast("long").alias("opening"), F.col("max_qty").cast("long").alias("max_qty")
+    )
+    rows = (
+        movements.withWatermark("ts", lateness)
+        .dropDuplicatesWithinWatermark(["movement_id"])
+        .join(opening, "product_id", "inner")
+        .select(
+            "product_id", "movement_id", "ts", F.unix_micros("ts").alias("ts_us"),
+            F.unix_micros("received_at").alias("received"),
+            F.col("delta").cast("long").alias("delta"), "opening", "max_qty",
+        )
+    )
+    alerts = rows.groupBy("product_id").applyInPandasWithState(
+        _alerts(threshold_pct), _ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    return (
+        alerts.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, batch_id: publish(batch, out, batch_id))
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def published_alerts(spark: SparkSession, out: str) -> DataFrame:
+    pub = read_published(spark, out, _ALERT_SCHEMA)
+    return (
+        latest_per_key(pub, ["product_id"])
+        .where(F.col("alert_us").isNotNull())
+        .select("product_id", F.timestamp_micros("alert_us").alias("alert_ts"), "movement_id", "on_hand")
+    )
+
+
+
+LOW_STOCK_ALERTS_STREAM_SQL = """
+WITH m AS (SELECT * FROM stock_movements QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY received_at) = 1),
+j AS (SELECT m.product_id, m.ts, m.movement_id, s.max_qty, s.on_hand AS opening,
+             s.on_hand + sum(m.delta) OVER (PARTITION BY m.product_id ORDER BY m.ts, m.movement_id ROWS UNBOUNDED PRECEDING) AS running
+      FROM m JOIN stock_levels s USING (product_id)),
+k AS (SELECT *, coalesce(lag(running) OVER (PARTITION BY product_id ORDER BY ts, movement_id), opening) AS prev FROM j)
+SELECT product_id, ts AS alert_ts, movement_id, CAST(running AS BIGINT) AS on_hand FROM k
+WHERE coalesce(running * 100 < max_qty::BIGINT * 50, false) AND NOT coalesce(prev * 100 < max_qty::BIGINT * 50, false)
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY ts, movement_id) = 1
+"""
+
+# The stream over all order versions must equal the daily report over current versions.
+ORDER_REVENUE_STREAM_SQL = DAILY_REVENUE_SQL
