@@ -32,8 +32,8 @@ def latest_versions(store_orders: DataFrame) -> DataFrame:
     )
 
 
-def map_order_labels(orders: DataFrame) -> DataFrame:
-    """Replace the four label columns by their codes."""
+def map_order_labels(orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Replace the four label columns by their codes (``keep`` names extra columns to carry along)."""
     return orders.select(
         "order_id", "customer_id", "order_date", "total",
         payment_code("payment_method").alias("payment_method"),
@@ -42,6 +42,7 @@ def map_order_labels(orders: DataFrame) -> DataFrame:
         "ship_address",
         ship_code("ship_status").alias("ship_status"),
         "loaded_at",
+        *keep,
     )
 
 
