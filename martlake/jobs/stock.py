@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlake.operators import catalog as cat
+from martlake.operators import forecast as fc
 from martlake.operators import stock as ops
+from martlake.operators.reports import sold_lines
 from martlake.plans.clean import clean_lines, current_orders
+from martlake.session import checkpoint
 from martlake.sources.tables import Tables
 
 
@@ -59,3 +63,26 @@ def serial_stock_allocation(spark: SparkSession, root: str) -> DataFrame:
     return ops.serial_stock_allocation(
         t.stock_levels, current_orders(t.store_orders), clean_lines(t.order_lines, t.store_orders, t.products)
     )
+
+
+def _demand_history(spark: SparkSession, root: str):
+    """Daily units per product of non-returned orders, planned promotion days, and the history's first and last day."""
+    t = Tables(spark, root)
+    sold = sold_lines(current_orders(t.store_orders), clean_lines(t.order_lines, t.store_orders, t.products))
+    # Materialised once in the shared checkpoint folder: the span, the training features and the
+    # forecast features all read it, instead of each re-deriving it from the raw tables.
+    units = checkpoint(fc.daily_units(sold))
+    span = units.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    return units, fc.promotion_days(t.promotions), span["first"], span["last"]
+
+
+def forecast_product_demand(spark: SparkSession, root: str, horizon: int = 28) -> DataFrame:
+    """Forecast units per product for the ``horizon`` days after the last order day."""
+    units, promos, first_day, last_day = _demand_history(spark, root)
+    return fc.forecast_demand(units, promos, first_day, last_day, horizon)
+
+
+def forecast_backtest(spark: SparkSession, root: str, horizon: int = 28) -> fc.Backtest:
+    """Held-out error of the demand model on the last ``horizon`` days, next to a naive forecast."""
+    units, promos, first_day, last_day = _demand_history(spark, root)
+    return fc.backtest(units, promos, first_day, last_day, horizon)
