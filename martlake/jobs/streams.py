@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martlake.sources.tables import Tables
+from martlake.streaming import orders as order_stream
 from martlake.streaming import stock as st
 from martlake.streaming.common import read_stream, run_dir, run_until_caught_up
 
@@ -36,11 +37,9 @@ def source_activity_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
-    from martlake.streaming import stateful
-
     out, cp = st.outputs(run_dir(spark, "order-revenue"))
-    run_until_caught_up(stateful.start_order_revenue(read_stream(spark, root, "store_orders"), out, cp))
-    return stateful.published_order_revenue(spark, out)
+    run_until_caught_up(order_stream.start_order_revenue(read_stream(spark, root, "store_orders"), out, cp))
+    return order_stream.published_order_revenue(spark, out)
 
 
 def low_stock_alerts_stream(spark: SparkSession, root: str, threshold_pct: int = 50) -> DataFrame:

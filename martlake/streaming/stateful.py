@@ -1,8 +1,5 @@
 """Streams whose per-key logic needs custom state (``applyInPandasWithState``).
 
-* Order revenue: a revised order must retract its earlier contribution, so the
-  last counted version of every order is kept as state and each new version
-  emits (-old, +new) deltas per day.
 * Low-stock alerts: an alert is the first movement, in event-time order, that
   takes a product's running stock from not-low to low.  Movements arrive out of
   order, so each product keeps the movements still inside the lateness window;
@@ -21,77 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from martlake.functions.labels import status_code
-from martlake.operators.reports import DAILY_REVENUE_SQL
 from martlake.streaming.common import latest_per_key, publish, read_published
 
-_DELTA_SCHEMA = "day int, d_orders long, d_revenue long"
-_ORDER_STATE = "loaded long, day int, counted boolean, total long"
-
-
-def _order_versions(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    newest = batch.sort_values("loaded", kind="stable").iloc[-1]
-    if state.exists:
-        old_loaded, old_day, old_counted, old_total = state.get
-        if old_loaded >= newest["loaded"]:
-            return
-    else:
-        old_counted = False
-    rows = []
-    if old_counted:
-        rows.append((old_day, -1, -old_total))
-    counted = bool(newest["counted"])
-    total = 0 if pd.isna(newest["total"]) else int(newest["total"])
-    if counted:
-        rows.append((int(newest["day"]), 1, total))
-    state.update((int(newest["loaded"]), int(newest["day"]), counted, total))
-    if rows:
-        yield pd.DataFrame(rows, columns=["day", "d_orders", "d_revenue"])
-
-
-def start_order_revenue(orders: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Daily count and value of current, non-returned orders from a stream of order versions.
-
-    An order counts when its status code is known and not RETURNED; a later
-    version (greater ``loaded_at``) replaces the earlier one's contribution,
-    and an exact repeat changes nothing.
-    """
-    status = status_code("status")
-    versions = orders.select(
-        "order_id",
-        F.unix_micros("loaded_at").alias("loaded"),
-        F.unix_date("order_date").alias("day"),
-        "total",
-        (status.isNotNull() & (status != "RETURNED")).alias("counted"),
-    )
-    deltas = versions.groupBy("order_id").applyInPandasWithState(
-        _order_versions, _DELTA_SCHEMA, _ORDER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.groupBy("day").agg(F.sum("d_orders").alias("d_orders"), F.sum("d_revenue").alias("d_revenue")),
-                out, batch_id)
-
-    return (
-        deltas.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-
-
-def published_order_revenue(spark: SparkSession, out: str) -> DataFrame:
-    pub = read_published(spark, out, "day int, d_orders long, d_revenue long")
-    return (
-        pub.groupBy("day")
-        .agg(F.sum("d_orders").alias("order_count"), F.sum("d_revenue").alias("revenue"))
-        .where(F.col("order_count") > 0)
-        .select(F.date_from_unix_date("day").alias("order_date"), "order_count", F.col("revenue").cast("bigint"))
-    )
-
-
 _ALERT_SCHEMA = "product_id string, alert_us long, movement_id long, on_hand long, final boolean"
 _ALERT_STATE = (
     "base long, max_qty long, done boolean, shown boolean, "
@@ -209,5 +137,3 @@ WHERE coalesce(running * 100 < max_qty::BIGINT * 50, false) AND NOT coalesce(pre
 QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY ts, movement_id) = 1
 """
 
-# The stream over all order versions must equal the daily report over current versions.
-ORDER_REVENUE_STREAM_SQL = DAILY_REVENUE_SQL

@@ -19,6 +19,7 @@ from martlake.operators import loyalty as loyalty_sql
 from martlake.operators import promotions as promotions_sql
 from martlake.operators import reports as reports_sql
 from martlake.operators import stock as stock_sql
+from martlake.streaming import orders as order_stream_sql
 from martlake.streaming import stateful as stateful_sql
 from martlake.streaming import stock as stream_sql
 from tests.compare import assert_same
@@ -84,7 +85,7 @@ CASES = {
     "serial_stock_allocation": (stock.serial_stock_allocation, stock_sql.SERIAL_STOCK_ALLOCATION_SQL),
     "late_movements_report": (stock.late_movements_report, stock_sql.LATE_MOVEMENTS_REPORT_SQL),
     "duplicate_movements": (stock.duplicate_movements, stock_sql.DUPLICATE_MOVEMENTS_SQL),
-    "order_revenue_stream": (streams.order_revenue_stream, stateful_sql.ORDER_REVENUE_STREAM_SQL),
+    "order_revenue_stream": (streams.order_revenue_stream, order_stream_sql.ORDER_REVENUE_STREAM_SQL),
 }
 
 # Streams over the movement feed count each movement id once.  In the odd
