@@ -27,6 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.session import checkpoint
+
 ACTIONS = ("ADD_LINE", "REMOVE_LINE", "SET_QTY", "RETURN")
 LINE_ACTIONS = ("ADD_LINE", "REMOVE_LINE", "SET_QTY")
 _MARK = "@RETURN"
@@ -70,7 +72,9 @@ def apply_order_requests(
         .when((F.col("action") == "ADD_LINE") & F.col("_product_ok").isNull(), F.lit("unknown_product"))
         .when((F.col("action") == "ADD_LINE") & (F.col("qty").isNull() | (F.col("qty") <= 0)), F.lit("bad_qty"))
     )
-    checked = checked.withColumn("_static", static_reason)
+    # The checked requests feed the returns, the line timelines and the rejections: materialise
+    # them once (they are as small as the request queue) instead of re-joining the orders for each.
+    checked = checkpoint(checked.withColumn("_static", static_reason))
     req_cols = ["seq", "action", "order_id", "product_id", "qty"]
     static_rejected = checked.where(F.col("_static").isNotNull()).select(
         *req_cols, F.col("_static").alias("reason")
@@ -79,10 +83,13 @@ def apply_order_requests(
 
     # Returns: the first valid RETURN of an order not already returned is accepted.
     returns = valid.where(F.col("action") == "RETURN")
-    first_return = returns.groupBy("order_id").agg(F.min("seq").alias("_ret_seq"))
     accepted_returns = (
-        first_return.join(head, "order_id", "inner")
-        .where(~F.col("_status0").eqNullSafe(F.lit("RETURNED")))
+        returns.groupBy("order_id")
+        .agg(
+            F.min("seq").alias("_ret_seq"),
+            F.max(F.col("_status0").eqNullSafe(F.lit("RETURNED"))).alias("_was_returned"),
+        )
+        .where(~F.col("_was_returned"))
         .select("order_id", "_ret_seq")
     )
     return_rejected = (
@@ -135,6 +142,8 @@ def apply_order_requests(
     ).withColumn(
         "_restock", F.when((F.col("action") == _MARK) & F.col("_present"), F.col("_qty_before"))
     )
+    # Every output below reads the evaluated timelines; materialise them once.
+    t = checkpoint(t)
 
     line_rejected = t.where(F.col("_reason").isNotNull() & (F.col("action") != _MARK)).select(
         *req_cols, F.col("_reason").alias("reason")
@@ -151,7 +160,7 @@ def apply_order_requests(
         .where(F.coalesce(F.col("_last_ar") == 1, F.col("_init_qty").isNotNull()))
         .select("order_id", "product_id", F.coalesce("_last_setq", "_init_qty").alias("qty"))
     )
-    touched = timeline.select("order_id", "product_id")
+    touched = t.select("order_id", "product_id")
     new_lines = lines.select("order_id", "product_id", F.col("qty").cast("bigint").alias("qty")).join(
         touched, ["order_id", "product_id"], "left_anti"
     ).unionByName(final)
