@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialise ``df`` in the shared folder and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Reliable checkpoint: write ``df`` as a Parquet table in the shared folder and read it back.
+
+    The lineage is cut as with ``DataFrame.checkpoint``, and the loss of an
+    executor loses nothing, but the copy is columnar and compressed, so it is
+    faster to write than serialised rows, and later reads prune columns and
+    push filters into it.  Each call writes a new folder named by a random id.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
