@@ -227,9 +227,15 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 def basket_pair_counts(orders: DataFrame, lines: DataFrame, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` SUCCESS orders, with support and lift.
 
-    A-priori pruning: a pair can only reach the threshold when both of its
-    products do, so only products bought in at least ``min_orders`` baskets are
-    paired.  Pairs are counted with map-side partial sums.
+    * A-priori pruning: a pair can only reach the threshold when both of its
+      products do, so only products bought in at least ``min_orders`` baskets
+      take part.
+    * Identical baskets (after pruning) are collapsed into one basket with a
+      weight, so a basket repeated across many orders is expanded once.
+    * Pair counts never build a basket's pair list in one place: every product
+      of a basket is its own row and produces only its partners after it in the
+      sorted basket, so a large basket's pairs are spread over many rows and
+      tasks, and they are summed with map-side partial aggregation.
     """
     baskets = (
         lines.join(orders.where(F.col("status") == "SUCCESS").select("order_id"), "order_id", "left_semi")
@@ -239,14 +245,22 @@ def basket_pair_counts(orders: DataFrame, lines: DataFrame, min_orders: int = 20
     item_orders = baskets.groupBy("product_id").agg(F.count("*").alias("n_item"))
     n_baskets = baskets.select(F.countDistinct("order_id").alias("n_baskets"))
     frequent = item_orders.where(F.col("n_item") >= min_orders)
-    kept = baskets.join(frequent.select("product_id"), "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
+    shapes = (
+        baskets.join(frequent.select("product_id"), "product_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.array_sort(F.collect_list("product_id")).alias("items"))
+        .where(F.size("items") >= 2)
+        .groupBy("items")
+        .agg(F.count("*").alias("weight"))
+    )
+    members = shapes.select("items", "weight", F.posexplode("items").alias("pos", "product_a"))
+    partners = members.select(
+        "product_a", "weight",
+        F.explode(F.slice("items", F.col("pos") + 2, F.size("items"))).alias("product_b"),
+    )
     pairs = (
-        a.join(b, "order_id", "inner")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.count("*").alias("orders"))
+        partners.groupBy("product_a", "product_b")
+        .agg(F.sum("weight").alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
     fa = frequent.select(F.col("product_id").alias("product_a"), F.col("n_item").alias("n_a"))
