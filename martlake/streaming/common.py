@@ -9,7 +9,6 @@ sink is plain Parquet.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,17 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlake.session import checkpoint_dir
+from martlake.sources import paths
 from martlake.sources.tables import SCHEMAS, table_path
 
 
-def stream_path(root: str, name: str) -> str:
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
     """Path to stream a table from: its folder, or a one-file glob when the table is a single file.
 
     Spark's file source only lists folders or globs, so a table stored as a
     single Parquet file is addressed by a pattern that matches just that file.
     """
     path = table_path(root, name)
-    if os.path.isdir(path) or "://" in path:
+    if paths.is_dir(spark, path):
         return path
     head, last = path[:-1], path[-1]
     return f"{head}[{last}]"
@@ -37,23 +37,23 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(root, name))
+    return reader.parquet(stream_path(spark, root, name))
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a stream (its checkpoint and outputs), under the shared checkpoint folder."""
     base = checkpoint_dir(spark)
-    return os.path.join(base.replace("file:", ""), f"{job}-{uuid.uuid4().hex[:12]}")
+    return paths.join(base, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
 def publish(df: DataFrame, out: str, batch_id: int) -> None:
     """Write one micro-batch's output to ``out/batch_id=<n>``, replacing any earlier attempt of it."""
-    df.write.mode("overwrite").parquet(os.path.join(out, f"batch_id={batch_id}"))
+    df.write.mode("overwrite").parquet(paths.join(out, f"batch_id={batch_id}"))
 
 
 def read_published(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """All published batches of ``out`` with their ``batch_id`` column (empty if none yet)."""
-    if not os.path.exists(out.replace("file:", "")):
+    if not paths.exists(spark, out):
         return spark.createDataFrame([], f"{schema}, batch_id int")
     return spark.read.parquet(out)
 

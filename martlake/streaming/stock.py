@@ -8,14 +8,13 @@ state in the checkpoint so a restart neither loses nor repeats a movement.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlake.functions.dates import utc_date
 from martlake.operators.stock import is_low
+from martlake.sources import paths
 from martlake.streaming.common import latest_per_key, publish, read_published
 
 
@@ -139,7 +138,7 @@ def published_activity(spark: SparkSession, out: str) -> DataFrame:
 
 def outputs(run: str) -> tuple[str, str]:
     """(output folder, checkpoint folder) inside one run folder."""
-    return os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    return paths.join(run, "out"), paths.join(run, "checkpoint")
 
 
 _FIRST_COPY = "SELECT * FROM stock_movements QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY received_at) = 1"
