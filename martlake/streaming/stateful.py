@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,54 +28,53 @@ _ALERT_STATE = (
 )
 
 
-def _is_low(on_hand: int, max_qty, pct: int) -> bool:
-    return max_qty is not None and on_hand * 100 < max_qty * pct
-
-
 def _alerts(pct: int):
     def track(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         product = key[0]
-        batch = pd.concat(list(pdfs), ignore_index=True) if not state.hasTimedOut else None
+        batch = None if state.hasTimedOut else pd.concat(list(pdfs), ignore_index=True)
         if state.exists:
             base, max_qty, done, shown, buf_ts, buf_id, buf_delta = state.get
-            buf = pd.DataFrame({"ts": list(buf_ts), "movement_id": list(buf_id), "delta": list(buf_delta)})
+            ts, ids, delta = (np.asarray(v, dtype=np.int64) for v in (buf_ts, buf_id, buf_delta))
         else:
-            first = batch.iloc[0]
-            base = int(first["opening"])
-            max_qty = None if pd.isna(first["max_qty"]) else int(first["max_qty"])
+            base = int(batch["opening"].iat[0])
+            max_qty = None if pd.isna(batch["max_qty"].iat[0]) else int(batch["max_qty"].iat[0])
             done, shown = False, False
-            buf = pd.DataFrame({"ts": [], "movement_id": [], "delta": []})
+            ts = ids = delta = np.empty(0, dtype=np.int64)
         if done:
             return
         if batch is not None and len(batch):
-            fresh = batch.sort_values("received").drop_duplicates("movement_id")
-            fresh = fresh[~fresh["movement_id"].isin(buf["movement_id"])]
-            fresh = fresh.rename(columns={"ts": "_event", "ts_us": "ts"})
-            buf = pd.concat([buf, fresh[["ts", "movement_id", "delta"]]], ignore_index=True)
-        buf = buf.astype("int64").sort_values(["ts", "movement_id"], kind="stable").reset_index(drop=True)
-        running = base + buf["delta"].cumsum()
-        low = [_is_low(int(v), max_qty, pct) for v in running]
-        before = [_is_low(base, max_qty, pct)] + low[:-1]
-        hit = next((i for i in range(len(buf)) if low[i] and not before[i]), None)
+            fresh = batch.sort_values("received", kind="stable").drop_duplicates("movement_id")
+            fresh = fresh[~fresh["movement_id"].isin(ids)]
+            ts = np.concatenate([ts, fresh["ts_us"].to_numpy(np.int64)])
+            ids = np.concatenate([ids, fresh["movement_id"].to_numpy(np.int64)])
+            delta = np.concatenate([delta, fresh["delta"].to_numpy(np.int64)])
+        order = np.lexsort((ids, ts))
+        ts, ids, delta = ts[order], ids[order], delta[order]
+        running = base + np.cumsum(delta)
+        hit = None
+        if max_qty is not None and len(running):
+            low = running * 100 < max_qty * pct
+            before = np.concatenate([[base * 100 < max_qty * pct], low[:-1]])
+            crossings = np.flatnonzero(low & ~before)
+            hit = int(crossings[0]) if len(crossings) else None
         watermark = state.getCurrentWatermarkMs() * 1000
         out = []
-        if hit is not None and buf.at[hit, "ts"] < watermark:
-            out.append((product, int(buf.at[hit, "ts"]), int(buf.at[hit, "movement_id"]), int(running[hit]), True))
+        if hit is not None and ts[hit] < watermark:
+            out.append((product, int(ts[hit]), int(ids[hit]), int(running[hit]), True))
             state.update((0, max_qty, True, True, [], [], []))
         else:
-            settled = buf["ts"] < watermark
-            base = int(base + buf.loc[settled, "delta"].sum())
-            buf = buf.loc[~settled]
             if hit is not None:
-                out.append((product, int(buf.at[hit, "ts"]), int(buf.at[hit, "movement_id"]), int(running[hit]), False))
+                out.append((product, int(ts[hit]), int(ids[hit]), int(running[hit]), False))
                 shown = True
             elif shown:
                 out.append((product, None, None, None, False))
                 shown = False
-            state.update((base, max_qty, False, shown, buf["ts"].tolist(), buf["movement_id"].tolist(),
-                          buf["delta"].tolist()))
-            if len(buf):
-                state.setTimeoutTimestamp(int(buf["ts"].max()) // 1000 + 1)
+            settled = ts < watermark
+            base = int(base + delta[settled].sum())
+            ts, ids, delta = ts[~settled], ids[~settled], delta[~settled]
+            state.update((base, max_qty, False, shown, ts.tolist(), ids.tolist(), delta.tolist()))
+            if len(ts):
+                state.setTimeoutTimestamp(int(ts.max()) // 1000 + 1)
         if out:
             yield pd.DataFrame(out, columns=["product_id", "alert_us", "movement_id", "on_hand", "final"])
 
