@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.plans.keys import left_join_nullable
 from martlake.session import checkpoint
 
 ACTIONS = ("ADD_LINE", "REMOVE_LINE", "SET_QTY", "RETURN")
@@ -217,7 +218,7 @@ def append_orders(existing: DataFrame, shoppers: DataFrame, requests: DataFrame)
     """
     known = shoppers.select("customer_id").distinct().withColumn("_known", F.lit(True))
     have = existing.select("order_id").distinct().withColumn("_exists", F.lit(True))
-    checked = requests.join(have, "order_id", "left").join(known, "customer_id", "left")
+    checked = left_join_nullable(requests.join(have, "order_id", "left"), known, "customer_id")
     ok_customer = F.col("customer_id").isNull() | F.col("_known").isNotNull()
     # The first request of an order id that passes the customer check is the one accepted.
     first_ok = F.min(F.when(ok_customer, F.col("seq"))).over(Window.partitionBy("order_id"))

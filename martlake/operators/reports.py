@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martlake.functions.dates import as_date, month_start
 from martlake.functions.sqltext import CLEAN_LINES, CUR_ORDERS, status_sql
+from martlake.plans.keys import left_join_nullable
 
 
 
@@ -49,8 +50,9 @@ def sales_by_segment(orders: DataFrame, cards: DataFrame) -> DataFrame:
     """Non-returned orders and revenue by customer kind (MEMBER / WALK_IN) and channel."""
     members = cards.select("customer_id").distinct().withColumn("_member", F.lit(True))
     return (
-        orders.where(F.col("status").isNotNull() & (F.col("status") != "RETURNED"))
-        .join(members, "customer_id", "left")
+        left_join_nullable(
+            orders.where(F.col("status").isNotNull() & (F.col("status") != "RETURNED")), members, "customer_id"
+        )
         .select(
             F.when(F.col("_member"), F.lit("MEMBER")).otherwise(F.lit("WALK_IN")).alias("segment"),
             "channel", "total",
