@@ -109,31 +109,78 @@ def published_windows(spark: SparkSession, out: str) -> DataFrame:
     return latest_per_key(pub, ["window_start", "product_id"])
 
 
-def start_source_activity(
-    movements: DataFrame, out: str, checkpoint: str, horizon: str | None = None, trigger: dict | None = None
-) -> StreamingQuery:
-    """Movements, units sold and units received per source (till or system) and UTC day."""
-    activity = (
-        deduplicated(movements, horizon)
-        .groupBy("source", utc_date("ts").alias("day"))
+def _first_copy_deltas(touched: DataFrame) -> DataFrame:
+    """Per (source, day), the change one micro-batch makes to movements, units sold and units received.
+
+    ``touched`` holds (movement_id, copies) for the ids the batch received; the
+    copy that counts is the first received (smallest struct, received time
+    first).  Before this batch it was the first received among copies that
+    arrived earlier; an id whose counting copy changed takes the old one back.
+    """
+    now = F.array_max(F.transform("copies", lambda c: c["arrived"]))
+    old = F.array_min(F.filter("copies", lambda c: c["arrived"] < now))
+    new = F.array_min("copies")
+
+    def contribution(c, sign: int):
+        return F.struct(
+            c["source"].alias("source"), c["day"].alias("day"), F.lit(sign).cast("bigint").alias("movements"),
+            (F.when(c["delta"] < 0, -c["delta"]).otherwise(0) * sign).cast("bigint").alias("units_sold"),
+            (F.when(c["delta"] > 0, c["delta"]).otherwise(0) * sign).cast("bigint").alias("units_in"),
+        )
+
+    changes = F.when(old.isNull(), F.array(contribution(new, 1))).when(
+        old != new, F.array(contribution(old, -1), contribution(new, 1))
+    )
+    return (
+        touched.select(F.explode(changes).alias("c"))
+        .groupBy("c.source", "c.day")
         .agg(
-            F.count("*").alias("movements"),
-            F.sum(F.when(F.col("delta") < 0, -F.col("delta")).otherwise(0)).cast("bigint").alias("units_sold"),
-            F.sum(F.when(F.col("delta") > 0, F.col("delta")).otherwise(0)).cast("bigint").alias("units_in"),
+            F.sum("c.movements").alias("movements"),
+            F.sum("c.units_sold").alias("units_sold"),
+            F.sum("c.units_in").alias("units_in"),
         )
     )
+
+
+def start_source_activity(
+    movements: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """Movements, units sold and units received per source (till or system) and UTC day.
+
+    Each movement id counts once, through its first received copy.  The
+    copies of every id, stamped with the micro-batch they arrived in, are
+    Spark-managed state; each batch publishes signed deltas per (source, day),
+    including the retraction when an earlier-received copy arrives late.
+    """
+    copies = movements.select(
+        "movement_id",
+        F.struct(
+            F.col("received_at").alias("received"), "ts", "source", "delta",
+            F.current_timestamp().alias("arrived"), utc_date("ts").alias("day"),
+        ).alias("c"),
+    )
+    state = copies.groupBy("movement_id").agg(F.collect_list("c").alias("copies"))
     return (
-        activity.writeStream.outputMode("update")
+        state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: publish(batch, out, batch_id))
+        .foreachBatch(lambda batch, batch_id: publish(_first_copy_deltas(batch), out, batch_id))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
 def published_activity(spark: SparkSession, out: str) -> DataFrame:
+    """The activity table: published deltas summed per (source, day)."""
     pub = read_published(spark, out, "source string, day date, movements bigint, units_sold bigint, units_in bigint")
-    return latest_per_key(pub, ["source", "day"])
+    return (
+        pub.groupBy("source", "day")
+        .agg(
+            F.sum("movements").alias("movements"),
+            F.sum("units_sold").alias("units_sold"),
+            F.sum("units_in").alias("units_in"),
+        )
+        .where(F.col("movements") > 0)
+    )
 
 
 def outputs(run: str) -> tuple[str, str]:

@@ -86,15 +86,16 @@ CASES = {
     "late_movements_report": (stock.late_movements_report, stock_sql.LATE_MOVEMENTS_REPORT_SQL),
     "duplicate_movements": (stock.duplicate_movements, stock_sql.DUPLICATE_MOVEMENTS_SQL),
     "order_revenue_stream": (streams.order_revenue_stream, order_stream_sql.ORDER_REVENUE_STREAM_SQL),
+    "source_activity_stream": (streams.source_activity_stream, stream_sql.SOURCE_ACTIVITY_STREAM_SQL),
 }
 
-# Streams over the movement feed count each movement id once.  In the odd
-# tables one id can carry copies with different content, and a stream keeps
-# whichever copy it meets first, so these are checked where copies agree.
+# These streams count each movement id once through whichever copy they meet
+# first.  In the odd tables one id can carry copies with different content, so
+# they are checked where copies agree; the source activity stream counts the
+# first received copy and is checked on the odd tables above.
 MOVEMENT_STREAMS = {
     "stock_balance_stream": (streams.stock_balance_stream, stream_sql.STOCK_BALANCE_STREAM_SQL),
     "movement_windows_stream": (streams.movement_windows_stream, stream_sql.MOVEMENT_WINDOWS_STREAM_SQL),
-    "source_activity_stream": (streams.source_activity_stream, stream_sql.SOURCE_ACTIVITY_STREAM_SQL),
     "low_stock_alerts_stream": (streams.low_stock_alerts_stream, stateful_sql.LOW_STOCK_ALERTS_STREAM_SQL),
 }
 

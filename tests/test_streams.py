@@ -125,3 +125,25 @@ def test_published_orders_deltas_never_leave_an_empty_day(spark):
     assert order_stream.published_order_revenue(spark, out).count() == 0
     deltas = spark.read.parquet(out).agg(F.sum("d_orders"), F.sum("d_revenue")).first()
     assert tuple(deltas) == (0, 0)
+
+
+def test_source_activity_counts_the_first_received_copy_across_batches(spark):
+    root = tempfile.mkdtemp(prefix="activity-stream-")
+    out, cp = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    t1 = T0 + dt.timedelta(hours=1)
+    # Made-up copies of movement 7 that disagree: the copy received first arrives in the later file.
+    files = [
+        [(7, T0, "P1", -4, "pos-02", t1 + dt.timedelta(hours=5)), (8, T0, "P1", 3, "warehouse", t1)],
+        [(7, T0, "P1", -9, "web", t1), (8, T0, "P1", 3, "warehouse", t1 + dt.timedelta(hours=2))],
+        [(7, T0, "P1", -1, "audit", t1 + dt.timedelta(hours=9))],
+    ]
+    _write_files(spark, root, "stock_movements", files[:1])
+    _run(stock_stream.start_source_activity(read_stream(spark, root, "stock_movements", 1), out, cp))
+    first = {(r["source"], r["movements"], r["units_sold"], r["units_in"])
+             for r in stock_stream.published_activity(spark, out).collect()}
+    assert first == {("pos-02", 1, 4, 0), ("warehouse", 1, 0, 3)}
+    _write_files(spark, root, "stock_movements", files[1:])
+    _run(stock_stream.start_source_activity(read_stream(spark, root, "stock_movements", 1), out, cp))
+    final = {(r["source"], r["day"], r["movements"], r["units_sold"], r["units_in"])
+             for r in stock_stream.published_activity(spark, out).collect()}
+    assert final == {("web", T0.date(), 1, 9, 0), ("warehouse", T0.date(), 1, 0, 3)}
