@@ -17,7 +17,7 @@ LOADED = dt.datetime(2024, 6, 1)
 
 
 def sequential(orders, lines, prices, stock, requests):
-    """Reference semantics: one request at a time, in seq order."""
+    """Sequential semantics: one request at a time, in seq order."""
     orders = {k: list(v) for k, v in orders.items()}
     lines = dict(lines)
     stock = dict(stock)
@@ -90,7 +90,7 @@ def _run(spark, order_rows, line_rows, product_rows, stock_rows, request_rows):
     changes = ops.apply_order_requests(
         current_orders(store_orders), clean_lines(order_lines, store_orders, products), products, stock, requests
     )
-    # Starting state of the sequential reference: the same cleaned tables.
+    # Starting state of the sequential run: the same cleaned tables.
     start_lines = {(r["order_id"], r["product_id"]): r["qty"]
                    for r in clean_lines(order_lines, store_orders, products).collect()}
     start_orders = {r["order_id"]: (r["total"], r["status"]) for r in current_orders(store_orders).collect()}
