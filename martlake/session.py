@@ -8,11 +8,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for; apply with ``configure`` or pass to the builder.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    STATE_STORE: ROCKSDB_STATE,
 }
 
 
@@ -22,6 +26,17 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk unless the session chose a state store itself.
+
+    The streams keep per-order, per-movement and per-product state; the default
+    store holds all of it on the executor heap, RocksDB spills it to disk and
+    checkpoints it incrementally.
+    """
+    if spark.conf.get(STATE_STORE, None) is None and spark.sparkContext.getConf().get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 

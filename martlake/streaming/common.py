@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martlake.session import checkpoint_dir
+from martlake.session import checkpoint_dir, use_rocksdb_state
 from martlake.sources import paths
 from martlake.sources.tables import SCHEMAS, table_path
 
@@ -34,6 +34,8 @@ def stream_path(spark: SparkSession, root: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a raw table with its declared schema; streaming state goes to RocksDB unless configured."""
+    use_rocksdb_state(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
