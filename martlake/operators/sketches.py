@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlake.session import checkpoint
+
 _TOTAL = "__rows__"
 
 
@@ -48,7 +50,8 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float =
     summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
         lambda it: misra_gries(it, capacity, key), "item string, n long"
     )
-    merged = summaries.groupBy("item").agg(F.sum("n").alias("n")).persist()
+    # At most ``capacity`` counters per partition: materialised once, read for the total and the result.
+    merged = checkpoint(summaries.groupBy("item").agg(F.sum("n").alias("n")))
     total = merged.where(F.col("item") == _TOTAL).first()
     n = int(total["n"]) if total else 0
     result = (
