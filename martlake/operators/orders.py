@@ -302,3 +302,13 @@ def snapshot_diff(before: DataFrame, after: DataFrame, keys: list[str]) -> DataF
     for c in values:
         cols += [f"{c}_before", f"{c}_after"]
     return joined.withColumn("change", change).where(F.col("change").isNotNull()).select(*cols)
+
+
+REPEAT_REQUEST_CONFLICTS_SQL = """
+WITH r AS (SELECT seq, upper(trim(action)) AS action, order_id,
+                  CASE WHEN upper(trim(action)) = 'RETURN' THEN NULL ELSE product_id END AS product_id
+           FROM order_requests)
+SELECT order_id, product_id, count(*) AS requests, string_agg(DISTINCT action, ',' ORDER BY action) AS actions,
+       min(seq) AS first_seq, max(seq) AS last_seq
+FROM r GROUP BY order_id, product_id HAVING count(*) > 1
+"""

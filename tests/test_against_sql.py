@@ -16,6 +16,7 @@ from martlake.jobs import audit, loyalty, orders, promotions, reports, stock, st
 from martlake.operators import audit as audit_sql
 from martlake.operators import catalog as catalog_sql
 from martlake.operators import loyalty as loyalty_sql
+from martlake.operators import orders as orders_sql
 from martlake.operators import promotions as promotions_sql
 from martlake.operators import reports as reports_sql
 from martlake.operators import stock as stock_sql
@@ -86,6 +87,8 @@ CASES = {
     "late_movements_report": (stock.late_movements_report, stock_sql.LATE_MOVEMENTS_REPORT_SQL),
     "duplicate_movements": (stock.duplicate_movements, stock_sql.DUPLICATE_MOVEMENTS_SQL),
     "order_revenue_stream": (streams.order_revenue_stream, order_stream_sql.ORDER_REVENUE_STREAM_SQL),
+    "ingest_orders_report": (audit.ingest_orders_report, audit_sql.INGEST_ORDERS_REPORT_SQL),
+    "repeat_request_conflicts": (orders.repeat_request_conflicts, orders_sql.REPEAT_REQUEST_CONFLICTS_SQL),
     "source_activity_stream": (streams.source_activity_stream, stream_sql.SOURCE_ACTIVITY_STREAM_SQL),
 }
 

@@ -107,19 +107,6 @@ def test_voucher_amount_follows_the_tier_label(spark):
     assert got == {"01": 1_200_000, "02": 500_000, "03": 50_000, "04": 50_000, "05": 200_000}
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_repeat_request_conflicts_equal_brute_force(spark, folder):
-    expected = duckdb_frame(_root(folder), """
-        WITH r AS (SELECT seq, upper(trim(action)) AS action, order_id,
-                          CASE WHEN upper(trim(action)) = 'RETURN' THEN NULL ELSE product_id END AS product_id
-                   FROM order_requests)
-        SELECT order_id, product_id, count(*) AS requests, string_agg(DISTINCT action, ',' ORDER BY action) AS actions,
-               min(seq) AS first_seq, max(seq) AS last_seq
-        FROM r GROUP BY order_id, product_id HAVING count(*) > 1""")
-    got = orders.repeat_request_conflicts(spark, _root(folder))
-    assert spark_rows(got) == spark_rows(spark.createDataFrame(expected[got.columns]))
-
-
 def test_snapshot_diff_reports_inserts_deletes_and_null_safe_changes(spark):
     # Made-up before and after versions of a keyed table.
     before = spark.createDataFrame(
@@ -150,16 +137,6 @@ def test_snapshot_diff_of_order_changes_equals_sql(spark):
     assert got == expected and len(got) > 0
 
 
-def test_ingest_report_counts(spark):
-    root = _root("odd")
-    row = audit.ingest_orders_report(spark, root).first()
-    exp = duckdb_frame(root, """
-        SELECT count(*) AS raw_rows, count(*) - count(DISTINCT (order_id, loaded_at)) AS collapsed_repeats,
-               count(DISTINCT (order_id, loaded_at)) - count(DISTINCT order_id) AS superseded_versions,
-               count(DISTINCT order_id) AS orders FROM store_orders""").iloc[0]
-    assert tuple(row) == tuple(int(exp[c]) for c in ["raw_rows", "collapsed_repeats", "superseded_versions", "orders"])
-
-
 def test_decrement_stock_rejects_only_unknown_products(spark):
     root = _root("sf0.01")
     rejected = orders.decrement_stock_rejected(spark, root)
