@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlake.functions.sqltext import CLEAN_LINES, CUR_ORDERS
-from martlake.jobs import audit, loyalty, orders, reports
+from martlake.jobs import loyalty, orders, reports
 from martlake.operators import loyalty as loyalty_ops
 from martlake.operators.orders import snapshot_diff
 from martlake.sources.tables import Tables
