@@ -192,6 +192,45 @@ def apply_order_requests(
     return OrderChanges(new_lines, new_orders, new_stock, rejected)
 
 
+def _one_action(requests: DataFrame, action: str) -> DataFrame:
+    """Requests of one kind as change requests: ``seq`` kept if given, else numbered in an arbitrary order."""
+    seq = F.col("seq") if "seq" in requests.columns else F.monotonically_increasing_id()
+    product = F.col("product_id") if "product_id" in requests.columns else F.lit(None).cast("string")
+    qty = F.col("qty") if "qty" in requests.columns else F.lit(None).cast("int")
+    return requests.select(
+        seq.cast("bigint").alias("seq"), F.lit(action).alias("action"), "order_id",
+        product.alias("product_id"), qty.cast("int").alias("qty"),
+    )
+
+
+def add_order_lines(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, stock: DataFrame, requests: DataFrame
+) -> OrderChanges:
+    """Add lines (order_id, product_id, qty); totals rise by qty x list price; repeats are ``duplicate_line``."""
+    return apply_order_requests(orders, lines, products, stock, _one_action(requests, "ADD_LINE"))
+
+
+def remove_order_lines(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, stock: DataFrame, requests: DataFrame
+) -> OrderChanges:
+    """Remove lines (order_id, product_id); totals fall by the removed value; missing lines are ``unknown_line``."""
+    return apply_order_requests(orders, lines, products, stock, _one_action(requests, "REMOVE_LINE"))
+
+
+def set_line_quantities(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, stock: DataFrame, requests: DataFrame
+) -> OrderChanges:
+    """Set absolute line quantities (order_id, product_id, qty); the last request of a line wins."""
+    return apply_order_requests(orders, lines, products, stock, _one_action(requests, "SET_QTY"))
+
+
+def return_orders(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, stock: DataFrame, requests: DataFrame
+) -> OrderChanges:
+    """Mark orders (order_id) RETURNED and put their lines back on the shelf; a second return is refused."""
+    return apply_order_requests(orders, lines, products, stock, _one_action(requests, "RETURN"))
+
+
 def restock_returns(stock: DataFrame, raw_lines: DataFrame, returned: DataFrame) -> DataFrame:
     """Add the quantities (qty > 0, repeats kept) of the returned orders' raw lines to on_hand.
 

@@ -162,3 +162,27 @@ def test_random_requests_equal_sequential_application(spark, seed):
                          rng.choice([None, -1, 0, 1, 2, 3, 5])))
     changes, expected = _run(spark, orders, lines, products, stock, requests)
     _check(spark, changes, expected)
+
+
+@pytest.mark.parametrize("action, fn", [
+    ("ADD_LINE", ops.add_order_lines), ("REMOVE_LINE", ops.remove_order_lines),
+    ("SET_QTY", ops.set_line_quantities), ("RETURN", ops.return_orders),
+])
+def test_single_action_operators_equal_the_combined_job(spark, action, fn):
+    orders = [("DH1", 300, "Thành công"), ("DH2", None, "Trả lại")]
+    lines = [("DH1", "SP1", 2), ("DH1", "SP2", 1), ("DH2", "SP2", 4)]
+    products = [("SP1", 100), ("SP2", None), ("SP3", 7)]
+    stock = [("SP1", 10, 1), ("SP2", 10, -3)]
+    requests = [(1, action, "DH1", "SP3", 2), (2, action, "DH1", "SP1", 5), (3, action, "DH2", "SP2", 1),
+                (4, action, "DH9", "SP1", 1), (5, action, "DH1", "SP3", 3)]
+    if action == "RETURN":
+        requests = [(s, a, o, None, None) for s, a, o, _, _ in requests]
+    store_orders, order_lines, prod, stk = _tables(spark, orders, lines, products, stock)
+    cur, clean = current_orders(store_orders), clean_lines(order_lines, store_orders, prod)
+    single = fn(cur, clean, prod, stk, spark.createDataFrame(
+        [(s, o, p, q) for s, _, o, p, q in requests], "seq long, order_id string, product_id string, qty int"))
+    changes, expected = _run(spark, orders, lines, products, stock, requests)
+    for got, want in [(single.lines, changes.lines), (single.orders, changes.orders),
+                      (single.stock, changes.stock), (single.rejected, changes.rejected)]:
+        assert spark_rows(got) == spark_rows(want)
+    _check(spark, single, expected)
