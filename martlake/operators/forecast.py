@@ -19,9 +19,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,13 +116,13 @@ class Backtest:
     rows: int
 
 
-def _assembled(df: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df)
+def _assembled(df: DataFrame, invalid: str = "error") -> DataFrame:
+    return VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid=invalid).transform(df)
 
 
 def fit(train: DataFrame) -> LinearRegressionModel:
     """Least-squares weights over the training rows, which are kept for the solver's passes."""
-    rows = _assembled(train).select("features", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = _assembled(train, "skip").select("features", "y").persist(StorageLevel.MEMORY_AND_DISK)
     model = LinearRegression(featuresCol="features", labelCol="y", solver="normal", regParam=0.0).fit(rows)
     rows.unpersist()
     return model
@@ -136,6 +136,8 @@ def _wape(pred: DataFrame, forecast: str) -> tuple[float, int]:
 
 
 def _predict(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
+    """Forecasts, with look-backs missing for lack of history counted as no sales."""
+    rows = rows.fillna(0, subset=FEATURES)
     return model.transform(_assembled(rows)).withColumn("forecast", F.greatest(F.col("prediction"), F.lit(0.0)))
 
 
