@@ -50,6 +50,13 @@ def test_order_changes_are_written_together(spark, root):
     _same(spark, out, "order_requests_rejected", orders.apply_order_requests_rejected(spark, root))
 
 
+def test_a_run_can_be_started_again(spark, root):
+    out = tempfile.mkdtemp(prefix="rerun-")
+    runs.load_catalog(spark, root, out)
+    runs.load_catalog(spark, root, out)
+    _same(spark, out, "catalog", stock.load_catalog(spark, root))
+
+
 def test_monthly_retier_never_overwrites_the_cards_it_reads(spark, root):
     with pytest.raises(ValueError):
         runs.monthly_retier(spark, root, root)
