@@ -117,3 +117,19 @@ def test_movement_stream_matches_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
     job, sql = MOVEMENT_STREAMS[name]
     assert_same(job(spark, root), root, sql)
+
+
+TIME_SENSITIVE = ["stock_history", "late_movements_report", "validate_store_orders", "serial_stock_allocation",
+                  "source_activity_stream", "ingest_orders"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_do_not_depend_on_the_session_time_zone(spark, name):
+    root = os.path.join(data_root(), "sf0.01")
+    job, sql = CASES[name] if name in CASES else MOVEMENT_STREAMS[name]
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+        assert_same(job(spark, root), root, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)
