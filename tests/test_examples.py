@@ -24,6 +24,7 @@ def _orders(spark, rows):
 
 
 def test_daily_revenue_for_one_day(spark):
+    # Made-up orders: a null total, a returned order, a null status.
     orders = _orders(spark, [
         ("DH1", None, D(2024, 1, 1), 100, "SUCCESS"), ("DH2", "01", D(2024, 1, 1), None, "PROCESSING"),
         ("DH3", None, D(2024, 1, 2), 70, "RETURNED"), ("DH4", None, D(2024, 1, 1), 5, None),
@@ -36,6 +37,7 @@ def test_daily_revenue_for_one_day(spark):
 
 
 def test_tier_thresholds_are_inclusive_and_the_window_is_one_year(spark):
+    # Made-up cards and orders on the tier boundaries and on both edges of the one-year window.
     cards = spark.createDataFrame(
         [(c, None, None, None) for c in ["01", "02", "03", "04", "05", "06", "07"]],
         "customer_id string, birth_date date, issued_on date, tier string",
@@ -66,6 +68,7 @@ def test_tier_labels_in_any_spelling(spark):
 
 
 def test_returned_quantities_of_one_order(spark):
+    # Made-up orders and lines, with a repeated line and a negative quantity.
     orders = _orders(spark, [("DH1", None, D(2024, 1, 1), 1, "RETURNED"), ("DH2", None, D(2024, 1, 1), 1, "SUCCESS")])
     lines = spark.createDataFrame(
         [("DH1", "SP1", 2), ("DH1", "SP1", 2), ("DH1", "SP2", -1), ("DH2", "SP1", 5)],
@@ -77,6 +80,7 @@ def test_returned_quantities_of_one_order(spark):
 
 
 def test_concurrent_takes_are_never_lost_and_drift_is_found(spark):
+    # Made-up stock, two takes of the same product and one of an unknown product.
     stock = spark.createDataFrame([("SP1", 100, 50, None), ("SP2", 10, 5, None)],
                                   "product_id string, max_qty int, on_hand int, pending_qty int")
     takes = spark.createDataFrame([("SP1", 10), ("SP1", 20), ("SP3", 1)], "product_id string, qty int")
@@ -96,6 +100,7 @@ def test_concurrent_takes_are_never_lost_and_drift_is_found(spark):
 
 
 def test_write_table_refuses_to_overwrite_its_input(spark):
+    # A made-up one-row category table.
     root = tempfile.mkdtemp(prefix="sink-")
     df = spark.createDataFrame([("DM001", "Sữa")], "category_id string, category_name string")
     path = write_table(df, root, "product_categories")
