@@ -145,6 +145,7 @@ def test_hand_written_requests(spark):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_random_requests_equal_sequential_application(spark, seed):
+    # Randomly made-up orders, lines, prices, stock and requests, odd values included.
     rng = random.Random(seed)
     order_ids = [f"DH{i}" for i in range(8)]
     product_ids = [f"SP{i}" for i in range(6)]
@@ -169,6 +170,7 @@ def test_random_requests_equal_sequential_application(spark, seed):
     ("SET_QTY", ops.set_line_quantities), ("RETURN", ops.return_orders),
 ])
 def test_single_action_operators_equal_the_combined_job(spark, action, fn):
+    # Made-up tables and requests of one kind, including an unknown order and a repeat.
     orders = [("DH1", 300, "Thành công"), ("DH2", None, "Trả lại")]
     lines = [("DH1", "SP1", 2), ("DH1", "SP2", 1), ("DH2", "SP2", 4)]
     products = [("SP1", 100), ("SP2", None), ("SP3", 7)]
