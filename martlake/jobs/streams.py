@@ -1,8 +1,9 @@
 """Streaming jobs run over the raw tables folder until they have caught up.
 
-Each call streams the movement (or order) table from a fresh checkpoint under
-the shared checkpoint folder, waits until everything present has been
-processed, and returns the published result table.
+Each call streams the movement (or order) table, waits until everything present
+has been processed, and returns the result table.  With ``run`` naming a shared
+folder, a later call continues there and reads only what has arrived since;
+without it, the run starts afresh under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,39 +16,32 @@ from martlake.streaming import stock as st
 from martlake.streaming.common import read_stream, run_dir, run_until_caught_up
 
 
-def stock_balance_stream(spark: SparkSession, root: str, threshold_pct: int = 50) -> DataFrame:
-    out, cp = st.outputs(run_dir(spark, "stock-balance"))
-    q = st.start_stock_balance(
-        Tables(spark, root).stock_levels, read_stream(spark, root, "stock_movements"), out, cp, threshold_pct
-    )
-    run_until_caught_up(q)
-    return st.published_balance(spark, out)
+def _movements(spark: SparkSession, root: str, run: str) -> str:
+    out, cp = st.outputs(run)
+    stream = read_stream(spark, root, "stock_movements")
+    run_until_caught_up(st.start_with_opening(Tables(spark, root).stock_levels, stream, out, cp))
+    return out
 
 
-def movement_windows_stream(spark: SparkSession, root: str) -> DataFrame:
-    out, cp = st.outputs(run_dir(spark, "movement-windows"))
-    run_until_caught_up(st.start_movement_windows(read_stream(spark, root, "stock_movements"), out, cp))
-    return st.published_windows(spark, out)
+def stock_balance_stream(spark: SparkSession, root: str, threshold_pct: int = 50, run: str | None = None) -> DataFrame:
+    return st.published_balance(spark, _movements(spark, root, run or run_dir(spark, "stock-balance")), threshold_pct)
 
 
-def source_activity_stream(spark: SparkSession, root: str) -> DataFrame:
-    out, cp = st.outputs(run_dir(spark, "source-activity"))
-    run_until_caught_up(st.start_source_activity(read_stream(spark, root, "stock_movements"), out, cp))
-    return st.published_activity(spark, out)
+def movement_windows_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    out = _movements(spark, root, run or run_dir(spark, "movement-windows"))
+    st.append_final_windows(spark, out)
+    return st.published_windows(spark, out)
 
 
-def order_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
-    out, cp = st.outputs(run_dir(spark, "order-revenue"))
-    run_until_caught_up(order_stream.start_order_revenue(read_stream(spark, root, "store_orders"), out, cp))
-    return order_stream.published_order_revenue(spark, out)
+def source_activity_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    return st.published_activity(spark, _movements(spark, root, run or run_dir(spark, "source-activity")))
 
 
-def low_stock_alerts_stream(spark: SparkSession, root: str, threshold_pct: int = 50) -> DataFrame:
-    from martlake.streaming import stateful
+def low_stock_alerts_stream(spark: SparkSession, root: str, threshold_pct: int = 50, run: str | None = None) -> DataFrame:
+    return st.published_alerts(spark, _movements(spark, root, run or run_dir(spark, "low-stock-alerts")), threshold_pct)
 
-    out, cp = st.outputs(run_dir(spark, "low-stock-alerts"))
-    q = stateful.start_low_stock_alerts(
-        Tables(spark, root).stock_levels, read_stream(spark, root, "stock_movements"), out, cp, threshold_pct
-    )
-    run_until_caught_up(q)
-    return stateful.published_alerts(spark, out)
+
+def order_revenue_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    out, cp = st.outputs(run or run_dir(spark, "order-revenue"))
+    run_until_caught_up(order_stream.start_order_revenue(read_stream(spark, root, "store_orders"), out, cp))
+    return order_stream.published_order_revenue(spark, out)

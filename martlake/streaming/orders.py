@@ -1,98 +1,39 @@
 """Daily revenue from a stream of order versions, where a revision replaces its earlier contribution.
 
-Per-order state is a Spark streaming aggregation: every version of an order
-(newest load time first when compared) together with the timestamp of the
-micro-batch it arrived in.  Each micro-batch emits, in update mode, only the
-orders it touched; for those, the version counted before this batch is the
-newest one that arrived in an earlier batch, and the version counted now is
-the newest of all.  ``foreachBatch`` turns the pair into (-old, +new) deltas
-per order day and publishes them, so the published deltas sum to the daily
-report over current versions.  Everything runs in the JVM: the state lives in
-the checkpointed state store, and a replayed batch keeps its timestamp, so a
-restart neither loses nor double-counts a version.
+The stream keeps the newest version of each order (``streaming.versions``);
+the report counts the orders that stand now.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from martlake.functions.labels import status_code
 from martlake.operators.reports import DAILY_REVENUE_SQL
-from martlake.streaming.common import publish, read_published
+from martlake.streaming.versions import counting_versions, start_versions
 
-
-def _versions(orders: DataFrame) -> DataFrame:
-    """One struct per arriving row: load time first, so the greatest struct is the newest version."""
-    status = status_code("status")
-    return orders.select(
-        "order_id",
-        F.struct(
-            F.unix_micros("loaded_at").alias("loaded"),
-            F.current_timestamp().alias("arrived"),
-            F.unix_date("order_date").alias("day"),
-            F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-            (status.isNotNull() & (status != "RETURNED")).alias("counted"),
-        ).alias("v"),
-    )
-
-
-def _contribution(version: Column, sign: int) -> Column:
-    """(day, orders, revenue) that a version adds (sign 1) or takes back (sign -1); null if it does not count."""
-    return F.when(
-        version.isNotNull() & version["counted"],
-        F.struct(
-            version["day"].alias("day"),
-            F.lit(sign).cast("bigint").alias("d_orders"),
-            (version["total"] * F.lit(sign)).alias("d_revenue"),
-        ),
-    )
-
-
-def revenue_deltas(touched: DataFrame) -> DataFrame:
-    """Per order day, the change in order count and revenue caused by one micro-batch.
-
-    ``touched`` holds (order_id, versions) for the orders the batch changed.
-    """
-    now = F.array_max(F.transform("versions", lambda v: v["arrived"]))
-    earlier = F.filter("versions", lambda v: v["arrived"] < now)
-    old, new = F.array_max(earlier), F.array_max("versions")
-    changes = F.array(_contribution(old, -1), _contribution(new, 1))
-    return (
-        touched.select(F.explode(changes).alias("c"))
-        .where(F.col("c").isNotNull())
-        .groupBy(F.col("c.day").alias("day"))
-        .agg(F.sum("c.d_orders").alias("d_orders"), F.sum("c.d_revenue").alias("d_revenue"))
-    )
+VERSION = "loaded_at: timestamp, order_date: date, total: bigint, counted: boolean"
 
 
 def start_order_revenue(orders: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Daily count and value of current, non-returned orders from a stream of order versions.
+    """Keep and publish the newest version (greatest ``loaded_at``) of every order.
 
-    An order counts when its status code is known and not RETURNED; a later
-    version (greater ``loaded_at``) replaces the earlier one's contribution,
-    and an exact repeat changes nothing.
+    An order counts when its status code is known and not RETURNED.
     """
-    state = _versions(orders).groupBy("order_id").agg(F.collect_list("v").alias("versions"))
-    return (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: publish(revenue_deltas(batch), out, batch_id))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+    status = status_code("status")
+    version = F.struct(
+        "loaded_at", "order_date", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(status != "RETURNED", F.lit(False)).alias("counted"),
     )
+    return start_versions(orders, "order_id", version, True, out, checkpoint, trigger)
 
 
 def published_order_revenue(spark: SparkSession, out: str) -> DataFrame:
-    """The daily report: published deltas summed per day, days with no counted order left out."""
-    pub = read_published(spark, out, "day int, d_orders long, d_revenue long")
-    return (
-        pub.groupBy("day")
-        .agg(F.sum("d_orders").alias("order_count"), F.sum("d_revenue").alias("revenue"))
-        .where(F.col("order_count") > 0)
-        .select(F.date_from_unix_date("day").alias("order_date"), "order_count", F.col("revenue").cast("bigint"))
-    )
+    """The daily report over the newest versions; days without a counted order have no row."""
+    newest = counting_versions(spark, out, "order_id", VERSION, newest=True)
+    return newest.where("counted").groupBy("order_date").agg(F.count("*").alias("order_count"), F.sum("total").alias("revenue"))
 
 
 # The stream over all order versions must equal the daily report over current versions.

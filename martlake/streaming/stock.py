@@ -1,9 +1,10 @@
 """Streaming jobs over the stock-movement feed.
 
 Movements arrive from many writers (tills, web, warehouse, returns, audits),
-late and sometimes twice.  Each job deduplicates on ``movement_id`` before it
-aggregates, so a redelivered movement is never counted twice, and keeps its
-state in the checkpoint so a restart neither loses nor repeats a movement.
+late and sometimes twice, and copies of one movement may differ: the one
+received first counts.  One stream keeps that copy per movement
+(``streaming.versions``); balances, hourly windows, activity and alerts are
+ordinary queries over what it has published.
 """
 
 from __future__ import annotations
@@ -14,173 +15,93 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martlake.functions.dates import utc_date
 from martlake.operators.stock import is_low
+from martlake.plans.prefix import sum_before
 from martlake.sources import paths
 from martlake.streaming.common import latest_per_key, publish, read_published
+from martlake.streaming.versions import counting_versions, start_versions
 
+COPY = "received_at: timestamp, ts: timestamp, product_id: string, delta: int, source: string"
 
-def deduplicated(movements: DataFrame, horizon: str | None = None) -> DataFrame:
-    """One row per movement_id.
 
-    With ``horizon`` None every id ever seen stays in the (RocksDB-backed)
-    state store, which is exact for any redelivery delay.  With a horizon
-    such as ``"7 days"`` ids are forgotten once arrival time has moved that far
-    on, which bounds the state; redeliveries later than the horizon would then
-    count twice, so the horizon must exceed the feed's redelivery delay.
-    """
-    if horizon is None:
-        return movements.dropDuplicates(["movement_id"])
-    return movements.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["movement_id"])
+def start_movements(movements: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep and publish the copy received first of every movement (ties: lowest ts, product, delta, source)."""
+    copy = F.struct("received_at", "ts", "product_id", "delta", "source")
+    return start_versions(movements, "movement_id", copy, False, out, checkpoint, trigger)
 
 
-def start_stock_balance(
-    opening: DataFrame, movements: DataFrame, out: str, checkpoint: str, threshold_pct: int = 50,
-    horizon: str | None = None, trigger: dict | None = None,
-) -> StreamingQuery:
-    """Live on-hand stock: opening stock plus every movement counted once, with a low-stock flag.
+def published_movements(spark: SparkSession, out: str) -> DataFrame:
+    """Every movement once, as its first received copy."""
+    return counting_versions(spark, out, "movement_id", COPY, newest=False).withColumn("movement_id", F.col("movement_id").cast("bigint"))
 
-    The running sum per product is Spark-managed state (one row per product);
-    each micro-batch receives the complete per-product totals and publishes
-    the whole balance table to ``out/batch_id=<n>``.
-    """
-    totals = deduplicated(movements, horizon).groupBy("product_id").agg(
-        F.sum("delta").cast("bigint").alias("_moved")
-    )
-    base = opening.select("product_id", F.col("on_hand").cast("bigint").alias("_open"), "max_qty")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        balance = (
-            base.join(batch, "product_id", "full_outer")
-            .select(
-                "product_id",
-                (F.coalesce("_open", F.lit(0)) + F.coalesce("_moved", F.lit(0))).alias("on_hand"),
-                "max_qty",
-            )
-            .withColumn("low_stock", is_low(threshold_pct=threshold_pct))
-        )
-        publish(balance, out, batch_id)
-
-    return (
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
 
+def start_with_opening(
+    stock: DataFrame, movements: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
+    """``start_movements``, with the opening stock saved at the first start and never read again."""
+    spark, opening = stock.sparkSession, paths.join(out, "opening")
+    if not paths.exists(spark, paths.join(opening, "_SUCCESS")):
+        stock.select("product_id", F.col("on_hand").cast("bigint").alias("opening"), "max_qty").write.mode("overwrite").parquet(opening)
+    return start_movements(movements, out, checkpoint, trigger)
 
-def published_balance(spark: SparkSession, out: str) -> DataFrame:
-    """The balance table as of the newest published micro-batch."""
-    pub = read_published(spark, out, "product_id string, on_hand bigint, max_qty int, low_stock boolean")
-    newest = pub.agg(F.max("batch_id")).first()[0]
-    return pub.where(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
+def published_balance(spark: SparkSession, out: str, threshold_pct: int = 50) -> DataFrame:
+    """Opening stock plus all movements per product, and whether that is below the threshold."""
+    moved = published_movements(spark, out).groupBy("product_id").agg(F.sum("delta").alias("moved"))
+    balance = spark.read.parquet(paths.join(out, "opening")).join(moved, "product_id", "full")
+    on_hand = (F.coalesce("opening", F.lit(0)) + F.coalesce("moved", F.lit(0))).cast("bigint")
+    return balance.select("product_id", on_hand.alias("on_hand"), "max_qty").withColumn("low_stock", is_low(threshold_pct=threshold_pct))
 
-def start_movement_windows(
-    movements: DataFrame, out: str, checkpoint: str, lateness: str = "3 days", trigger: dict | None = None
-) -> StreamingQuery:
-    """Net movement, units sold and distinct movements per product per UTC hour of event time.
 
-    The watermark trails the newest event time by ``lateness``; a window's
-    state is dropped once the watermark passes its end, after which it never
-    changes again.  Each micro-batch publishes the windows it changed.
-    """
-    windows = (
-        movements.withWatermark("ts", lateness)
-        .dropDuplicatesWithinWatermark(["movement_id"])
-        .groupBy(F.window("ts", "1 hour").alias("w"), "product_id")
-        .agg(
-            F.sum("delta").cast("bigint").alias("net"),
-            F.sum(F.when(F.col("delta") < 0, -F.col("delta")).otherwise(0)).cast("bigint").alias("sold"),
-            F.count("*").alias("movements"),
-        )
-        .select(F.col("w.start").alias("window_start"), "product_id", "net", "sold", "movements")
-    )
-    return (
-        windows.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: publish(batch, out, batch_id))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+def published_windows(spark: SparkSession, out: str) -> DataFrame:
+    """Net movement, units sold and movements per product and UTC hour of event time."""
+    hour = F.window("ts", "1 hour").getField("start").alias("window_start")
+    return published_movements(spark, out).groupBy(hour, "product_id").agg(
+        F.sum("delta").cast("bigint").alias("net"),
+        F.sum(F.when(F.col("delta") < 0, -F.col("delta")).otherwise(0)).cast("bigint").alias("sold"),
+        F.count("*").alias("movements"),
     )
 
 
-def published_windows(spark: SparkSession, out: str) -> DataFrame:
-    pub = read_published(spark, out, "window_start timestamp, product_id string, net bigint, sold bigint, movements bigint")
-    return latest_per_key(pub, ["window_start", "product_id"])
+def append_final_windows(spark: SparkSession, out: str, lateness: str = "3 days") -> DataFrame:
+    """Append the windows that have become final, or that a later movement has changed since; return those appended.
 
+    A window is final once event time has moved ``lateness`` past its end.  The
+    appended table keeps every version; the newest of a window holds.
+    """
+    folder = paths.join(out, "final_windows")
+    old = read_published(spark, folder, "window_start timestamp, product_id string, net bigint, sold bigint, movements bigint")
+    batch = (old.agg(F.max("batch_id")).first()[0] or 0) + 1
+    newest = published_movements(spark, out).agg(F.max("ts")).first()[0]
+    final = published_windows(spark, out).where(F.col("window_start") + F.expr(f"interval 1 hour + interval {lateness}") <= F.lit(newest))
+    publish(final.exceptAll(latest_per_key(old, ["window_start", "product_id"])), folder, batch)
+    return spark.read.parquet(paths.join(folder, f"batch_id={batch}"))
 
-def _first_copy_deltas(touched: DataFrame) -> DataFrame:
-    """Per (source, day), the change one micro-batch makes to movements, units sold and units received.
 
-    ``touched`` holds (movement_id, copies) for the ids the batch received; the
-    copy that counts is the first received (smallest struct, received time
-    first).  Before this batch it was the first received among copies that
-    arrived earlier; an id whose counting copy changed takes the old one back.
-    """
-    now = F.array_max(F.transform("copies", lambda c: c["arrived"]))
-    old = F.array_min(F.filter("copies", lambda c: c["arrived"] < now))
-    new = F.array_min("copies")
-
-    def contribution(c, sign: int):
-        return F.struct(
-            c["source"].alias("source"), c["day"].alias("day"), F.lit(sign).cast("bigint").alias("movements"),
-            (F.when(c["delta"] < 0, -c["delta"]).otherwise(0) * sign).cast("bigint").alias("units_sold"),
-            (F.when(c["delta"] > 0, c["delta"]).otherwise(0) * sign).cast("bigint").alias("units_in"),
-        )
-
-    changes = F.when(old.isNull(), F.array(contribution(new, 1))).when(
-        old != new, F.array(contribution(old, -1), contribution(new, 1))
-    )
-    return (
-        touched.select(F.explode(changes).alias("c"))
-        .groupBy("c.source", "c.day")
-        .agg(
-            F.sum("c.movements").alias("movements"),
-            F.sum("c.units_sold").alias("units_sold"),
-            F.sum("c.units_in").alias("units_in"),
-        )
+def published_activity(spark: SparkSession, out: str) -> DataFrame:
+    """Movements, units sold and units received per source (till or system) and UTC day."""
+    return published_movements(spark, out).groupBy("source", utc_date("ts").alias("day")).agg(
+        F.count("*").alias("movements"),
+        F.sum(F.when(F.col("delta") < 0, -F.col("delta")).otherwise(0)).cast("bigint").alias("units_sold"),
+        F.sum(F.when(F.col("delta") > 0, F.col("delta")).otherwise(0)).cast("bigint").alias("units_in"),
     )
 
 
-def start_source_activity(
-    movements: DataFrame, out: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Movements, units sold and units received per source (till or system) and UTC day.
+def published_alerts(spark: SparkSession, out: str, threshold_pct: int = 50) -> DataFrame:
+    """The first movement, in event order, that takes a product's stock below the threshold.
 
-    Each movement id counts once, through its first received copy.  The
-    copies of every id, stamped with the micro-batch they arrived in, are
-    Spark-managed state; each batch publishes signed deltas per (source, day),
-    including the retraction when an earlier-received copy arrives late.
+    Products already low at opening get no alert, even if they recover.  The
+    running stock is summed per product and day and then within the day, so a
+    best seller's movements spread over many tasks.
     """
-    copies = movements.select(
-        "movement_id",
-        F.struct(
-            F.col("received_at").alias("received"), "ts", "source", "delta",
-            F.current_timestamp().alias("arrived"), utc_date("ts").alias("day"),
-        ).alias("c"),
-    )
-    state = copies.groupBy("movement_id").agg(F.collect_list("c").alias("copies"))
-    return (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: publish(_first_copy_deltas(batch), out, batch_id))
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-
-
-def published_activity(spark: SparkSession, out: str) -> DataFrame:
-    """The activity table: published deltas summed per (source, day)."""
-    pub = read_published(spark, out, "source string, day date, movements bigint, units_sold bigint, units_in bigint")
-    return (
-        pub.groupBy("source", "day")
-        .agg(
-            F.sum("movements").alias("movements"),
-            F.sum("units_sold").alias("units_sold"),
-            F.sum("units_in").alias("units_in"),
-        )
-        .where(F.col("movements") > 0)
-    )
+    opening = spark.read.parquet(paths.join(out, "opening"))
+    watched = opening.where(~F.coalesce(F.col("opening") * 100 < F.col("max_qty").cast("bigint") * threshold_pct, F.lit(False)))
+    moved = published_movements(spark, out).select("product_id", "ts", "movement_id", F.col("delta").cast("bigint").alias("delta"))
+    running = sum_before(moved, ["product_id"], ["ts", "movement_id"], "delta", utc_date("ts"), "before")
+    on_hand = (F.col("opening") + F.col("before") + F.col("delta")).alias("on_hand")
+    low = running.join(watched, "product_id").select("product_id", "ts", "movement_id", on_hand, "max_qty")
+    low = low.where(F.col("on_hand") * 100 < F.col("max_qty").cast("bigint") * threshold_pct)
+    first = low.groupBy("product_id").agg(F.min(F.struct("ts", "movement_id", "on_hand")).alias("a"))
+    return first.select("product_id", F.col("a.ts").alias("alert_ts"), "a.movement_id", "a.on_hand")
 
 
 def outputs(run: str) -> tuple[str, str]:
@@ -188,7 +109,7 @@ def outputs(run: str) -> tuple[str, str]:
     return paths.join(run, "out"), paths.join(run, "checkpoint")
 
 
-_FIRST_COPY = "SELECT * FROM stock_movements QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY received_at) = 1"
+_FIRST_COPY = "SELECT * FROM stock_movements QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY received_at, ts, product_id, delta, source) = 1"
 
 STOCK_BALANCE_STREAM_SQL = f"""
 WITH m AS ({_FIRST_COPY}), t AS (SELECT product_id, sum(delta) AS moved FROM m GROUP BY product_id),
@@ -212,3 +133,13 @@ SELECT source, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS movements
        CAST(sum(CASE WHEN delta > 0 THEN delta ELSE 0 END) AS BIGINT) AS units_in
 FROM m GROUP BY ALL
 """
+
+LOW_STOCK_ALERTS_STREAM_SQL = f"""
+WITH m AS ({_FIRST_COPY}),
+j AS (SELECT m.product_id, m.ts, m.movement_id, s.max_qty,
+             s.on_hand + sum(m.delta) OVER (PARTITION BY m.product_id ORDER BY m.ts, m.movement_id ROWS UNBOUNDED PRECEDING) AS running
+      FROM m JOIN stock_levels s USING (product_id) WHERE NOT coalesce(s.on_hand::BIGINT * 100 < s.max_qty::BIGINT * 50, false))
+SELECT product_id, ts AS alert_ts, movement_id, CAST(running AS BIGINT) AS on_hand FROM j
+WHERE running * 100 < max_qty::BIGINT * 50
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY ts, movement_id) = 1
+"""

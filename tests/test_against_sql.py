@@ -21,7 +21,6 @@ from martlake.operators import promotions as promotions_sql
 from martlake.operators import reports as reports_sql
 from martlake.operators import stock as stock_sql
 from martlake.streaming import orders as order_stream_sql
-from martlake.streaming import stateful as stateful_sql
 from martlake.streaming import stock as stream_sql
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -99,7 +98,7 @@ CASES = {
 MOVEMENT_STREAMS = {
     "stock_balance_stream": (streams.stock_balance_stream, stream_sql.STOCK_BALANCE_STREAM_SQL),
     "movement_windows_stream": (streams.movement_windows_stream, stream_sql.MOVEMENT_WINDOWS_STREAM_SQL),
-    "low_stock_alerts_stream": (streams.low_stock_alerts_stream, stateful_sql.LOW_STOCK_ALERTS_STREAM_SQL),
+    "low_stock_alerts_stream": (streams.low_stock_alerts_stream, stream_sql.LOW_STOCK_ALERTS_STREAM_SQL),
 }
 
 

@@ -6,8 +6,6 @@ import datetime as dt
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from martlake.operators.reports import daily_revenue
 from martlake.operators.stock import is_low
 from martlake.plans.clean import current_orders
@@ -102,9 +100,9 @@ def test_stock_balance_stream_counts_each_movement_once_across_restart(spark):
         [("P1", 100, 40, None), ("P2", 100, 80, 3), ("P3", 10, 4, None)], SCHEMAS["stock_levels"]
     )
     _write_files(spark, root, "stock_movements", MOVE_FILES[:2])
-    _run(stock_stream.start_stock_balance(opening, read_stream(spark, root, "stock_movements", 1), out, cp))
+    _run(stock_stream.start_with_opening(opening, read_stream(spark, root, "stock_movements", 1), out, cp))
     _write_files(spark, root, "stock_movements", MOVE_FILES[2:])
-    _run(stock_stream.start_stock_balance(opening, read_stream(spark, root, "stock_movements", 1), out, cp))
+    _run(stock_stream.start_with_opening(opening, read_stream(spark, root, "stock_movements", 1), out, cp))
 
     got = stock_stream.published_balance(spark, out)
     expected = spark.createDataFrame(
@@ -116,15 +114,13 @@ def test_stock_balance_stream_counts_each_movement_once_across_restart(spark):
     assert flags == {"P1": True, "P2": True, "P3": True, "P9": False}
 
 
-def test_published_orders_deltas_never_leave_an_empty_day(spark):
+def test_a_day_whose_only_order_is_returned_has_no_row(spark):
     root = tempfile.mkdtemp(prefix="orders-stream-")
     out, cp = os.path.join(root, "out"), os.path.join(root, "checkpoint")
     _write_files(spark, root, "store_orders", [[_order("DH1", 1, 100, "Thành công", 0)],
                                                [_order("DH1", 1, 100, "Trả lại", 5)]])
     _run(order_stream.start_order_revenue(read_stream(spark, root, "store_orders", 1), out, cp))
     assert order_stream.published_order_revenue(spark, out).count() == 0
-    deltas = spark.read.parquet(out).agg(F.sum("d_orders"), F.sum("d_revenue")).first()
-    assert tuple(deltas) == (0, 0)
 
 
 def test_source_activity_counts_the_first_received_copy_across_batches(spark):
@@ -138,12 +134,46 @@ def test_source_activity_counts_the_first_received_copy_across_batches(spark):
         [(7, T0, "P1", -1, "audit", t1 + dt.timedelta(hours=9))],
     ]
     _write_files(spark, root, "stock_movements", files[:1])
-    _run(stock_stream.start_source_activity(read_stream(spark, root, "stock_movements", 1), out, cp))
+    _run(stock_stream.start_movements(read_stream(spark, root, "stock_movements", 1), out, cp))
     first = {(r["source"], r["movements"], r["units_sold"], r["units_in"])
              for r in stock_stream.published_activity(spark, out).collect()}
     assert first == {("pos-02", 1, 4, 0), ("warehouse", 1, 0, 3)}
     _write_files(spark, root, "stock_movements", files[1:])
-    _run(stock_stream.start_source_activity(read_stream(spark, root, "stock_movements", 1), out, cp))
+    _run(stock_stream.start_movements(read_stream(spark, root, "stock_movements", 1), out, cp))
     final = {(r["source"], r["day"], r["movements"], r["units_sold"], r["units_in"])
              for r in stock_stream.published_activity(spark, out).collect()}
     assert final == {("web", T0.date(), 1, 9, 0), ("warehouse", T0.date(), 1, 0, 3)}
+
+
+def test_final_windows_are_appended_once_and_corrected(spark):
+    root = tempfile.mkdtemp(prefix="window-stream-")
+    out, cp = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    week = 7 * 24 * 60
+    # Made-up movements: the last file brings a late sale for an hour that was final already.
+    files = [[_move(1, 0, "P1", -3), _move(2, 5, "P1", 4)], [_move(3, week, "P1", -1)], [_move(4, 6, "P1", -2, 2 * week)]]
+    appended = []
+    for rows in files:
+        _write_files(spark, root, "stock_movements", [rows])
+        _run(stock_stream.start_movements(read_stream(spark, root, "stock_movements", 1), out, cp))
+        appended.append([(r["window_start"], r["net"], r["sold"], r["movements"]) for r in stock_stream.append_final_windows(spark, out).collect()])
+    assert appended == [[], [(T0, 1, 3, 2)], [(T0, -1, 5, 3)]]
+    assert stock_stream.append_final_windows(spark, out).count() == 0
+    assert {(r["net"], r["movements"]) for r in stock_stream.published_windows(spark, out).collect()} == {(-1, 3), (-1, 1)}
+
+
+def test_alerts_skip_products_low_at_opening_and_follow_event_order(spark):
+    root = tempfile.mkdtemp(prefix="alert-stream-")
+    out, cp = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    opening = spark.createDataFrame([("P1", 100, 60, None), ("P2", 100, 10, None), ("P3", None, 5, None)], SCHEMAS["stock_levels"])
+    # Made-up movements: P2 recovers and falls again; an earlier sale of P1 arrives in the second file.
+    files = [
+        [_move(1, 60, "P1", -20), _move(2, 1, "P2", 80), _move(3, 2, "P2", -80), _move(6, 3, "P3", -9)],
+        [_move(4, 30, "P1", -15, 5 * 24 * 60), _move(1, 60, "P1", -20, 90)],
+    ]
+    seen = []
+    for rows in files:
+        _write_files(spark, root, "stock_movements", [rows])
+        _run(stock_stream.start_with_opening(opening, read_stream(spark, root, "stock_movements", 1), out, cp))
+        seen.append([tuple(r) for r in stock_stream.published_alerts(spark, out).collect()])
+    later, earlier = T0 + dt.timedelta(minutes=60), T0 + dt.timedelta(minutes=30)
+    assert seen == [[("P1", later, 1, 40)], [("P1", earlier, 4, 45)]]
