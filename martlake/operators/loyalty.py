@@ -154,7 +154,7 @@ def voucher_code(customer_id: Column, campaign: Column, salt: str = "birthday")
     """Stable code for (customer_id, campaign)."""
     year = F.substring(campaign, 1, 4).cast("int")
     month = F.substring(campaign, 6, 2).cast("int")
-    phone_like = customer_id.rlike("^[0-9]{1,10}$") & year.between(2000, 2255) & month.between(1, 12)
+    phone_like = customer_id.rlike("^[0-9]{10}$") & year.between(2000, 2255) & month.between(1, 12)
     packed = (
         F.shiftleft(customer_id.cast("bigint"), 12)
         .bitwiseOR(F.shiftleft((year - F.lit(2000)).cast("bigint"), 4))
@@ -390,7 +390,7 @@ def manage_accounts(
     """
     action = F.upper(F.trim("action"))
     reqs = requests.withColumn("action", action)
-    unknown = reqs.where(F.col("action") != "C").withColumn("reason", F.lit("unknown_action"))
+    unknown = reqs.where(~F.col("action").eqNullSafe(F.lit("C"))).withColumn("reason", F.lit("unknown_action"))
     creates = reqs.where(F.col("action") == "C")
     existing = shoppers.select("customer_id").distinct()
     fresh = creates.join(existing, "customer_id", "left_anti")

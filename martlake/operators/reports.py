@@ -274,7 +274,7 @@ def basket_pair_counts(orders: DataFrame, lines: DataFrame, min_orders: int = 20
         .select(
             "product_a", "product_b", "orders",
             (F.col("orders") / F.lit(n)).cast("double").alias("support"),
-            (F.col("orders") * F.lit(n) / (F.col("n_a") * F.col("n_b"))).cast("double").alias("lift"),
+            (F.col("orders").cast("double") * F.lit(n) / (F.col("n_a").cast("double") * F.col("n_b"))).alias("lift"),
         )
     )
 

@@ -1,61 +1,20 @@
-"""Bounded-memory frequency sketches.
-
-Spark has built-in HyperLogLog++ (``approx_count_distinct``) and a quantile
-sketch (``percentile_approx``), but no heavy-hitter summary; this module adds
-one as mergeable Misra-Gries summaries built per partition with
-``mapInPandas`` and merged by an ordinary grouped sum.
-"""
+"""Frequent items in bounded memory, with Spark's own frequency sketch."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.session import checkpoint
-
-_TOTAL = "__rows__"
-
-
-def misra_gries(batches: Iterator[pd.DataFrame], capacity: int, key: str) -> Iterator[pd.DataFrame]:
-    """Misra-Gries summary of one partition with at most ``capacity`` counters.
-
-    Each estimate is at most the true count and at least the true count minus
-    n_partition / (capacity + 1).  The partition's row count is emitted under a
-    reserved key so the merge also yields n.
-    """
-    counts = pd.Series(dtype="int64")
-    rows = 0
-    for pdf in batches:
-        rows += len(pdf)
-        counts = counts.add(pdf[key].value_counts(dropna=False), fill_value=0)
-        if len(counts) > capacity:
-            cut = counts.nlargest(capacity + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
-    out = pd.DataFrame({"item": counts.index.astype(object), "n": counts.values.astype("int64")})
-    out = pd.concat([out, pd.DataFrame({"item": [_TOTAL], "n": [rows]})], ignore_index=True)
-    yield out
-
 
 def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, error: float = 0.005) -> DataFrame:
     """Items with count >= support * n; none below (support - error) * n; estimates within error * n.
 
-    Every partition keeps 1 / (error / 2) counters, so the merged estimate
-    undercounts by at most n * error / 2, and items are reported when the
-    estimate reaches (support - error / 2) * n.
+    At most 1 / (support - error) items can reach the lower bound, so that many
+    are asked of the sketch, which tracks enough items for half the error.
     """
-    capacity = int(2 / error) + 1
-    summaries = df.select(F.col(key).cast("string").alias(key)).mapInPandas(
-        lambda it: misra_gries(it, capacity, key), "item string, n long"
-    )
-    # At most ``capacity`` counters per partition: materialised once, read for the total and the result.
-    merged = checkpoint(summaries.groupBy("item").agg(F.sum("n").alias("n")))
-    total = merged.where(F.col("item") == _TOTAL).first()
-    n = int(total["n"]) if total else 0
-    result = (
-        merged.where((F.col("item") != _TOTAL) & (F.col("n") >= F.lit((support - error / 2) * n)))
-        .select(F.col("item").alias(key), F.col("n").alias("count_est"))
-    )
-    return result
+    most, tracked = math.ceil(1 / (support - error)), max(10_000, math.ceil(8 / error))
+    top = df.agg(F.expr(f"approx_top_k(cast(`{key}` as string), {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    items = top.select(F.explode("top").alias("t"), "n")
+    return items.where(F.col("t.count") >= F.col("n") * (support - error / 2)).select(F.col("t.item").alias(key), F.col("t.count").alias("count_est"))

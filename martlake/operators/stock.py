@@ -81,7 +81,7 @@ def purchase_fill_rate(purchase_lines: DataFrame, products: DataFrame) -> DataFr
             F.count(F.when(F.col("delivered_qty") > F.col("ordered_qty"), 1)).alias("over_delivered"),
             F.count(F.when(F.col("delivered_qty").isNull(), 1)).alias("unreported"),
         )
-        .withColumn("fill_rate", F.col("delivered") / F.col("ordered"))
+        .withColumn("fill_rate", F.try_divide(F.col("delivered").cast("double"), F.col("ordered")))
         .select("manufacturer", "lines", "ordered", "delivered", "fill_rate", "over_delivered", "unreported")
     )
 

@@ -79,13 +79,18 @@ def classify_lines(order_lines: DataFrame, store_orders: DataFrame, products: Da
 
 
 def clean_lines(order_lines: DataFrame, store_orders: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per (order_id, product_id) of valid raw lines, qty summed as bigint."""
-    return (
-        classify_lines(order_lines, store_orders, products)
-        .where(F.col("reason").isNull())
+    """One row per (order_id, product_id) of valid raw lines, qty summed as bigint.
+
+    The quantity filter reaches the file scan, and lines are summed before the
+    product lookup, so no step gathers all raw lines of a best seller.
+    """
+    summed = (
+        order_lines.where(F.col("qty") > 0)
+        .join(order_ids(store_orders), "order_id", "left_semi")
         .groupBy("order_id", "product_id")
         .agg(F.sum(F.col("qty").cast("bigint")).alias("qty"))
     )
+    return summed.join(products.select("product_id").distinct(), "product_id", "left_semi").select("order_id", "product_id", "qty")
 
 
 def quarantined_lines(order_lines: DataFrame, store_orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -6,8 +6,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from martlake.jobs import audit, loyalty, orders, promotions, reports, runs, stock
+from martlake.operators.upsert import OrdersUpsert
+from martlake.plans.clean import map_order_labels
 from martlake.sources.tables import read_table
 from tests.compare import spark_rows
 from tests.conftest import data_root
@@ -81,3 +84,37 @@ def test_appends_are_idempotent(spark, root):
     assert planned == stock.replenishment_run(spark, root).count() > 0
     assert read_table(spark, tables, "purchase_lines").count() == lines + planned
     assert runs.append_replenishment(spark, root, tables).count() == 0
+
+
+def test_one_day_run_replaces_only_that_day(spark, root):
+    out = tempfile.mkdtemp(prefix="one-day-")
+    runs.daily_revenue(spark, root, out)
+    full = reports.daily_revenue(spark, root)
+    day = full.agg({"order_date": "max"}).first()[0]
+    runs.daily_revenue(spark, root, out, day=day)
+    _same(spark, out, "daily_revenue", full)
+
+
+def test_half_written_batch_is_completed_on_restart(spark, root):
+    table = OrdersUpsert(spark, tempfile.mkdtemp(prefix="upsert-") + "/orders")
+    raw = read_table(spark, root, "store_orders").withColumn("batch", F.date_format("loaded_at", "yyyy-MM"))
+    first = raw.agg(F.min("batch")).first()[0]
+    torn = map_order_labels(raw.where(F.col("batch") == first).limit(5), keep=("batch",))
+    torn.write.partitionBy("batch").parquet(table.log)  # written, but never recorded as applied
+    table.apply(raw)
+    table.apply(raw)
+    assert spark_rows(table.table()) == spark_rows(audit.ingest_orders(spark, root).select(*table.table().columns))
+
+
+def test_accounts_are_written_together_and_null_actions_rejected(spark, root):
+    out = tempfile.mkdtemp(prefix="accounts-")
+    # Made-up account requests.
+    requests = spark.createDataFrame(
+        [(1, "C", "0999999991", "An", None, None, None, True), (2, None, "0999999992", "Bo", None, None, None, True)],
+        "seq bigint, action string, customer_id string, name string, tier string, issued_on date, birth_date date, has_card boolean",
+    )
+    runs.manage_accounts(spark, root, out, requests)
+    for name in ("shoppers", "loyalty_cards"):
+        assert read_table(spark, out, name).count() == read_table(spark, root, name).count() + 1
+    rejected = spark.read.parquet(os.path.join(out, "account_requests_rejected.parquet"))
+    assert [(r["seq"], r["reason"]) for r in rejected.collect()] == [(2, "unknown_action")]
