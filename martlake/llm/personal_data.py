@@ -77,16 +77,18 @@ def word_runs(contents: list[str]) -> list[tuple[int, list[tuple[int, int]]]]:
         starts, ends = word_bounds(points, bounds)
         marks = np.flatnonzero(((points >= 48) & (points <= 57)) | (points == 64))
         words = np.unique(np.searchsorted(starts, marks, "right") - 1)
+        before += len(chunk)
+        if not len(words):
+            continue
         owner = np.searchsorted(bounds, starts[words], "right") - 1
         by_text = np.searchsorted(starts, bounds)
         low, high = np.maximum(words - AROUND, by_text[owner]), np.minimum(words + AROUND + 1, by_text[owner + 1])
-        new = np.append(True, (owner[1:] != owner[:-1]) | (low[1:] > high[:-1]))[: len(words)]
+        new = np.append(True, (owner[1:] != owner[:-1]) | (low[1:] > high[:-1]))
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(words)) - 1
         for o, a, b in zip(owner[first].tolist(), low[first].tolist(), high[last].tolist(), strict=True):
             at = int(bounds[o])
-            out.append((before + o, list(zip((starts[a:b] - at).tolist(), (ends[a:b] - at).tolist(), strict=True))))
-        before += len(chunk)
+            out.append((before - len(chunk) + o, list(zip((starts[a:b] - at).tolist(), (ends[a:b] - at).tolist(), strict=True))))
     return out
 
 
