@@ -11,6 +11,17 @@ from pyspark.sql import DataFrame
 PIECE_ROWS = 512  # rows handed on at once, so that one batch of long texts never becomes one huge batch of results
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def map_batches(df: DataFrame, work, schema: str) -> DataFrame:
+    """``mapInArrow`` for rows with long texts: a thousand rows a batch, unless the session chose a number itself."""
+    conf = df.sparkSession.conf
+    if conf.get(BATCH_ROWS) == "10000":
+        conf.set(BATCH_ROWS, "1000")
+    return df.mapInArrow(work, schema)
+
+
 def schema_with(df: DataFrame, added: list[tuple[str, str]], keep: list[str] | None = None) -> str:
     """DDL of ``df`` with the columns ``added`` (name, type) at the end, replacing any of the same name."""
     names = {name for name, _ in added}
@@ -62,4 +73,4 @@ def with_checksum(df: DataFrame, ids: str = "ids", name: str = "ids_crc32") -> D
             sums = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield batch_with(batch, [(name, pa.array(sums, pa.int64()))], [c for c in batch.schema.names if c != ids])
 
-    return df.mapInArrow(work, schema_with(df, [(name, "bigint")], [c for c in df.columns if c != ids]))
+    return map_batches(df, work, schema_with(df, [(name, "bigint")], [c for c in df.columns if c != ids]))

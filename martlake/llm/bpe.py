@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.batches import batch_with, column, int_lists, pieces, schema_with, texts
+from martlake.llm.batches import batch_with, column, int_lists, map_batches, pieces, schema_with, texts
 from martlake.llm.pretokens import PretokenEncoder, ragged
 
 NEVER = np.int64(1) << 62
@@ -219,7 +219,7 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", text: str = "t
             out = [table.decode(np.asarray(x or [], np.int64)).decode("utf-8", "replace") for x in lists]
             yield batch_with(batch, [(text, pa.array(out, pa.string()))])
 
-    return docs.mapInArrow(work, schema_with(docs, [(text, "string")]))
+    return map_batches(docs, work, schema_with(docs, [(text, "string")]))
 
 
 def _as_lists(table, ids, lengths):
@@ -252,4 +252,4 @@ def _map_texts(docs: DataFrame, tokenizer: str, text: str, columns: list) -> Dat
             ids, lengths = encoder.encode(texts(batch, text))
             yield batch_with(batch, [(name, make(table, ids, lengths)) for name, _, _, make in columns])
 
-    return docs.mapInArrow(work, schema_with(docs, [(name, kind) for name, _, kind, _ in columns]))
+    return map_batches(docs, work, schema_with(docs, [(name, kind) for name, _, kind, _ in columns]))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.llm.batches import batch_with, column, pieces, schema_with
+from martlake.llm.batches import batch_with, column, map_batches, pieces, schema_with
 from martlake.llm.pretokens import LETTER, char_classes, code_points, text_chunks
 from martlake.llm.shingles import mix
 
@@ -94,15 +94,16 @@ def learn_filters(
 
     def count(batches):
         for batch in pieces(batches):
-            names, texts = column(batch, "lang").to_pylist(), column(batch, "text").to_pylist()
-            hashes, owner = gram_hashes(texts)
-            codes, unique = pd.factorize(np.array(names, object))
-            table = pd.DataFrame({"lang": codes[owner], "gram": hashes.view(np.int64)}).value_counts().reset_index()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(unique[table["lang"]], pa.string()), pa.array(table["gram"].to_numpy()), pa.array(table["count"].to_numpy())], ["lang", "gram", "n"]
-            )
-
-    grams = chosen.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+            names, done = column(batch, "lang").to_pylist(), 0
+            for texts in text_chunks(column(batch, "text").to_pylist()):
+                hashes, owner = gram_hashes(texts)
+                codes, unique = pd.factorize(np.array(names[done : done + len(texts)], object))
+                done += len(texts)
+                table = pd.DataFrame({"lang": codes[owner], "gram": hashes.view(np.int64)}).value_counts().reset_index()
+                lang, gram, n = (table[c].to_numpy() for c in ("lang", "gram", "count"))
+                yield pa.RecordBatch.from_arrays([pa.array(unique[lang], pa.string()), pa.array(gram), pa.array(n)], ["lang", "gram", "n"])
+
+    grams = map_batches(chosen, count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     by_lang, by_gram = Window.partitionBy("lang"), Window.partitionBy("gram")
     rated = grams.withColumn("rate", F.col("n") / F.sum("n").over(by_lang)).withColumn("most", F.max("rate").over(by_gram))
     typical = rated.where("n > 2 and rate >= most / 2")
@@ -137,4 +138,4 @@ def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> D
                 ("lang_pred", pa.array(names[np.concatenate(best)], pa.string())), ("score", pa.array(np.concatenate(score))),
             ])
 
-    return docs.mapInArrow(work, schema_with(docs, added))
+    return map_batches(docs, work, schema_with(docs, added))

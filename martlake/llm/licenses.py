@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.batches import batch_with, pieces, schema_with, texts
+from martlake.llm.batches import batch_with, map_batches, pieces, schema_with, texts
 from martlake.llm.pretokens import code_points, text_chunks
 from martlake.llm.shingles import STEP, mix, shingle_sets, word_bounds, word_hashes
 
@@ -140,4 +140,4 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, contai
             kinds = (pa.string(), pa.int32(), pa.int32(), pa.float64())
             yield batch_with(batch.take(at), [(n, pa.array([m[i] for m in rows], kinds[i])) for i, (n, _) in enumerate(MATCH)], kept)
 
-    return docs.mapInArrow(work, schema_with(docs, MATCH, kept))
+    return map_batches(docs, work, schema_with(docs, MATCH, kept))

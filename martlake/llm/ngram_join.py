@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.batches import batch_with, column, pieces, schema_with, texts
+from martlake.llm.batches import batch_with, column, map_batches, pieces, schema_with, texts
 from martlake.llm.components import component_labels, small
 from martlake.llm.shingles import mix, shingle_sets
 from martlake.session import checkpoint
@@ -214,7 +214,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
                 ("parts", pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(keys)))),
             ], ["doc_id", "text_hash"])
 
-    described = checkpoint(docs.mapInArrow(describe, schema_with(docs, added, ["doc_id", "text_hash"])))
+    described = checkpoint(map_batches(docs, describe, schema_with(docs, added, ["doc_id", "text_hash"])))
 
     # sets that agree on a part go to the group of the smallest of them
     parts = described.select(F.explode("parts").alias("part"), "set_id")
@@ -238,7 +238,7 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     met_texts = docs.join(small(needed), (docs.doc_id.eqNullSafe(needed.doc_id)) & (docs.text_hash == needed.text_hash), "left_semi")
     sent = blocks.join(met_texts, blocks.doc_id.eqNullSafe(met_texts.doc_id) & (blocks.text_hash == met_texts.text_hash))
     sent = sent.select("root", "low", "high", "set_id", "text").repartition("root", "low", "high").sortWithinPartitions("root", "low", "high")
-    labels = component_labels(checkpoint(sent.mapInArrow(_linked_sets(words, percent), "a bigint, b bigint")))
+    labels = component_labels(checkpoint(map_batches(sent, _linked_sets(words, percent), "a bigint, b bigint")))
 
     named = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "least_id", F.coalesce("label", "set_id").alias("label"))
     named = checkpoint(named)

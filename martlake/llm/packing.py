@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlake.llm.batches import batch_with, column, int_lists, pieces, schema_with, texts
+from martlake.llm.batches import batch_with, column, int_lists, map_batches, pieces, schema_with, texts
 from martlake.llm.components import small
 from martlake.llm.pretokens import ragged
 from martlake.llm.tokens import library_encoder
@@ -56,7 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id:
                 ("length", pa.array(length)), ("ids", int_lists(ids, length)),
             ], kept)
 
-    return docs.mapInArrow(work, schema_with(docs, PIECE, kept))
+    return map_batches(docs, work, schema_with(docs, PIECE, kept))
 
 
 def packing_plan(counts: dict[int, int], capacity: int) -> np.ndarray:
@@ -143,7 +143,7 @@ def pack(df: DataFrame, capacity: int = 1024, length: str = "length") -> DataFra
             seen += counts
             yield batch_with(batch, [("_task", pa.array(np.full(len(size), task, np.int32))), ("_nth", pa.array(nth)), ("_size", pa.array(size))])
 
-    numbered = checkpoint(df.mapInArrow(number, schema_with(df, [("_task", "int"), ("_nth", "bigint"), ("_size", "bigint")])))
+    numbered = checkpoint(map_batches(df, number, schema_with(df, [("_task", "int"), ("_nth", "bigint"), ("_size", "bigint")])))
     counts = checkpoint(numbered.groupBy("_size", "_task").agg(F.count("*").alias("_n")))
     by_size = {r["_size"]: r["n"] for r in counts.groupBy("_size").agg(F.sum("_n").alias("n")).collect() if r["_size"]}
     plan = packing_plan(by_size, capacity)
@@ -164,7 +164,7 @@ def pack(df: DataFrame, capacity: int = 1024, length: str = "length") -> DataFra
                 ("offset", pa.array(row[:, 4] + nth % row[:, 2] * size, mask=none)),
             ], columns)
 
-    return ranked.mapInArrow(place, schema_with(df, PLACE))
+    return map_batches(ranked, place, schema_with(df, PLACE))
 
 
 def sequences(packed: DataFrame, ids: str = "ids") -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.batches import batch_with, pieces, schema_with, texts
+from martlake.llm.batches import batch_with, map_batches, pieces, schema_with, texts
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 RAW = set("script style noscript template textarea title iframe svg".split())
@@ -150,4 +150,4 @@ def extract_pages(pages: DataFrame, html: str = "html", text: str = "text") -> D
         for batch in pieces(batches):
             yield batch_with(batch, [(text, pa.array([main_text(h) for h in texts(batch, html)], pa.string()))], kept)
 
-    return pages.mapInArrow(work, schema_with(pages, [(text, "string")], kept))
+    return map_batches(pages, work, schema_with(pages, [(text, "string")], kept))

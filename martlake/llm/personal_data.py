@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlake.llm.batches import batch_with, pieces, schema_with, texts
+from martlake.llm.batches import batch_with, map_batches, pieces, schema_with, texts
 from martlake.llm.pretokens import code_points, text_chunks
 from martlake.llm.shingles import word_bounds
 
@@ -129,7 +129,7 @@ class ShapeField:
             out[i, : len(r)] = r
         return out, lengths
 
-    def fit(self, rows: list[tuple[str, list[Span]]], passes: int = 150, rate: float = 0.3, penalty: float = 1e-3) -> ShapeField:
+    def fit(self, rows: list[tuple[str, list[Span]]], passes: int = 80, rate: float = 0.3, penalty: float = 1e-3) -> ShapeField:
         """Maximise the penalised likelihood of the labelled texts by adaptive gradient steps."""
         runs, marks = [], []
         for n, words in word_runs([t for t, _ in rows]):
@@ -213,7 +213,7 @@ class ShapeField:
 SECRET = re.compile(r"\b(?:token|secret|password|api_?key)\s?[=:]\s?\"([^\"\s]{8,200})\"", re.I)
 
 
-def example_rows(docs: DataFrame, text: str = "text", rows: int = 1500) -> list[tuple[str, list[Span]]]:
+def example_rows(docs: DataFrame, text: str = "text", rows: int = 500) -> list[tuple[str, list[Span]]]:
     """A small labelled table from ``docs``: about ``rows`` texts with digits, chosen by their hash, each cut to its labelled lines.
 
     Numbers written like a card count whatever their check digit, and so do keys in quotes.
@@ -252,7 +252,7 @@ def find_personal_data(docs: DataFrame, field: ShapeField, text: str = "text") -
                 rows.append([dict(zip(("kind", "start", "end", "exact"), s, strict=True)) for s in both])
             yield batch_with(batch, [("found", pa.array(rows, pa.list_(kind)))])
 
-    return docs.mapInArrow(work, schema_with(docs, [("found", "array<struct<kind:string,start:int,end:int,exact:boolean>>")]))
+    return map_batches(docs, work, schema_with(docs, [("found", "array<struct<kind:string,start:int,end:int,exact:boolean>>")]))
 
 
 def redact(found: DataFrame, text: str = "text") -> DataFrame:

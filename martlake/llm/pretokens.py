@@ -17,8 +17,8 @@ import pandas as pd
 import regex
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
-CHUNK_CHARS = 1 << 19  # characters worked on at once; one longer text is its own chunk
-KEPT_PRETOKENS = 500_000  # distinct pre-tokens remembered by a worker before it starts afresh
+CHUNK_CHARS = 1 << 17  # characters worked on at once; one longer text is its own chunk
+KEPT_PRETOKENS = 250_000  # distinct pre-tokens remembered by a worker before it starts afresh
 
 
 @lru_cache(1)

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlake.llm.batches import batch_with, int_lists, pieces, schema_with, texts
+from martlake.llm.batches import batch_with, int_lists, map_batches, pieces, schema_with, texts
 from martlake.llm.tokens import library_encoder
 
 ADDED = [("part", "int"), ("start_in_part", "bigint"), ("n_tokens", "bigint"), ("ids", "array<int>")]
@@ -48,7 +48,7 @@ def write_token_files(
             at = int(ends[-1])
 
     (
-        ordered.mapInArrow(work, schema_with(docs, ADDED, kept)).write
+        map_batches(ordered, work, schema_with(docs, ADDED, kept)).write
         .option("compression", codec)
         .option("parquet.writer.version", "PARQUET_2_0")  # delta encoding beside dictionaries
         .option("parquet.enable.dictionary", "true")
