@@ -218,8 +218,9 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
 
     # sets that agree on a part go to the group of the smallest of them
     parts = described.select(F.explode("parts").alias("part"), "set_id")
-    first = parts.groupBy("part").agg(F.min("set_id").alias("root"), F.max("set_id").alias("_most")).where("root < _most")
-    met = checkpoint(parts.join(first.select("part", "root"), "part").select("set_id", "root").distinct())
+    first = parts.groupBy("part").agg(F.min("set_id").alias("root"))
+    others = checkpoint(parts.join(first, "part").where("set_id <> root").select("set_id", "root").distinct())
+    met = others.union(others.select("root", "root")).distinct()
     for _ in range(2):  # groups whose first sets have met elsewhere are one group
         up = met.groupBy("set_id").agg(F.min("root").alias("_up")).withColumnRenamed("set_id", "root")
         met = met.join(up, "root").select("set_id", F.least("root", "_up").alias("root")).distinct()

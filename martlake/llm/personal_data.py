@@ -213,18 +213,18 @@ class ShapeField:
 SECRET = re.compile(r"\b(?:token|secret|password|api_?key)\s?[=:]\s?\"([^\"\s]{8,200})\"", re.I)
 
 
-def example_rows(docs: DataFrame, text: str = "text", rows: int = 500) -> list[tuple[str, list[Span]]]:
-    """A small labelled table from ``docs``: about ``rows`` texts with digits, chosen by their hash, each cut to its labelled lines.
+def example_rows(docs: DataFrame, text: str = "text", rows: int = 800) -> list[tuple[str, list[Span]]]:
+    """A small labelled table from ``docs``: at most ``rows`` lines with digits, chosen by their hash.
 
-    Numbers written like a card count whatever their check digit, and so do keys in quotes.
+    The lines come from about fifty times as many texts, however large the
+    corpus.  Numbers written like a card count whatever their check digit, and
+    so do keys in quotes.
     """
-    marked = docs.select(F.col(text).alias("text")).where(F.col(text).rlike("[0-9@]"))
-    out = []
-    for r in marked.orderBy(F.xxhash64("text"), "text").limit(rows).collect() if rows else []:
-        for line in r["text"].split("\n"):
-            if re.search("[0-9@]", line):
-                out.append((line, [*pattern_spans(line, check=False), *[("secret", *m.span(1)) for m in SECRET.finditer(line)]]))
-    return out
+    part = min(1.0, 50 * rows / max(docs.count(), 1))
+    chosen = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < part * 1_000_000)
+    lines = chosen.select(F.explode(F.split(text, "\n")).alias("line")).where(F.col("line").rlike("[0-9@]"))
+    found = [r["line"] for r in lines.orderBy(F.xxhash64("line"), "line").limit(rows).collect()]
+    return [(x, [*pattern_spans(x, check=False), *[("secret", *m.span(1)) for m in SECRET.finditer(x)]]) for x in found]
 
 
 def train(rows: list[tuple[str, list[Span]]]) -> ShapeField:
