@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlake.operators import orders as ops
-from martlake.plans.clean import clean_lines, current_orders
+from martlake.operators import reports
+from martlake.plans.clean import clean_lines, current_orders, map_order_labels
 from martlake.sources.tables import Tables
 
 
@@ -27,11 +28,11 @@ def apply_order_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_order_requests_orders(spark: SparkSession, root: str) -> DataFrame:
-    return order_changes(spark, root).orders
+    return order_changes(spark, root).orders.select("order_id", "total", "status")
 
 
 def apply_order_requests_stock(spark: SparkSession, root: str) -> DataFrame:
-    return order_changes(spark, root).stock
+    return order_changes(spark, root).stock.select("product_id", "max_qty", "on_hand")
 
 
 def apply_order_requests_rejected(spark: SparkSession, root: str) -> DataFrame:
@@ -42,7 +43,7 @@ def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
     """Orders table before and after the queued changes."""
     t = Tables(spark, root)
     before = current_orders(t.store_orders).select("order_id", "total", "status")
-    after = order_changes(spark, root).orders
+    after = apply_order_requests_orders(spark, root)
     return ops.snapshot_diff(before, after, ["order_id"])
 
 
@@ -57,7 +58,7 @@ def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
     """Stock after applying every sale movement of the feed as a decrement."""
     t = Tables(spark, root)
     stock, _ = ops.decrement_stock(t.stock_levels, ops.sale_requests(t.stock_movements))
-    return stock
+    return stock.select("product_id", "on_hand")
 
 
 def decrement_stock_rejected(spark: SparkSession, root: str) -> DataFrame:
@@ -68,3 +69,14 @@ def decrement_stock_rejected(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_request_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return ops.repeat_request_conflicts(Tables(spark, root).order_requests)
+
+
+def order_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each order with its period of validity, so that a past report can be repeated."""
+    return ops.version_history(map_order_labels(Tables(spark, root).store_orders))
+
+
+def restate_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue before and after the queued order changes."""
+    before = current_orders(Tables(spark, root).store_orders)
+    return reports.restated_revenue(before, order_changes(spark, root).orders)

@@ -289,6 +289,38 @@ def tier_migration(
     )
 
 
+def voucher_campaign_response(vouchers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per campaign: holders, voucher value, and the holders' SUCCESS orders in the voucher period and before it.
+
+    A holder's period runs from the first ``valid_from`` to the last
+    ``valid_to`` of the campaign's vouchers; the one before is as long and ends
+    the day before.  Rows that repeat a voucher in every column count once.
+    """
+    held = vouchers.distinct().groupBy("campaign", "customer_id").agg(
+        F.sum("amount").alias("amount"), F.min("valid_from").alias("_from"), F.max("valid_to").alias("_to")
+    )
+    bought = orders.where((F.col("status") == "SUCCESS") & F.col("customer_id").isNotNull()).select("customer_id", "order_date", "total")
+    earliest = F.date_sub("_from", F.datediff("_to", "_from") + 1)
+    during = F.col("order_date") >= F.col("_from")
+    hits = (
+        held.join(bought, "customer_id")
+        .where(F.col("order_date").between(earliest, F.col("_to")))
+        .groupBy("campaign", "customer_id", during.alias("_during"))
+        .agg(F.sum(F.coalesce("total", F.lit(0))).alias("_revenue"))
+        .groupBy(F.col("campaign").alias("_campaign"))
+        .agg(
+            F.count_if("_during").alias("buyers"), F.count_if(~F.col("_during")).alias("buyers_before"),
+            F.sum(F.when(F.col("_during"), F.col("_revenue"))).alias("revenue"),
+            F.sum(F.when(~F.col("_during"), F.col("_revenue"))).alias("revenue_before"),
+        )
+    )
+    campaigns = held.groupBy("campaign").agg(F.count("customer_id").alias("holders"), F.sum("amount").cast("bigint").alias("amount"))
+    figures = ["buyers", "buyers_before", "revenue", "revenue_before"]
+    return campaigns.join(hits, F.col("campaign").eqNullSafe(F.col("_campaign")), "left").select(
+        "campaign", "holders", "amount", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in figures]
+    )
+
+
 def tier_next_month_projection(
     cards: DataFrame, orders: DataFrame, current_as_of="2024-12-01", next_as_of="2025-01-01"
 ) -> DataFrame:
@@ -547,3 +579,19 @@ SELECT s.customer_id, nfc_normalize(trim(regexp_replace(s.name, ' {{2,}}', ' ',
 FROM shoppers s LEFT JOIN loyalty_cards c USING (customer_id)
 LEFT JOIN o USING (customer_id) LEFT JOIN v USING (customer_id)
 """
+
+VOUCHER_CAMPAIGN_RESPONSE_SQL = f"""
+WITH o AS (SELECT * FROM ({CUR_ORDERS}) WHERE status = 'SUCCESS'),
+h AS (SELECT campaign, customer_id, sum(amount) AS amount, min(valid_from) AS a, max(valid_to) AS b
+      FROM (SELECT DISTINCT * FROM vouchers) GROUP BY ALL),
+r AS (SELECT h.*,
+        (SELECT count(*) FROM o WHERE o.customer_id = h.customer_id AND order_date BETWEEN a AND b) AS n,
+        (SELECT count(*) FROM o WHERE o.customer_id = h.customer_id AND order_date < a AND order_date >= a - CAST(b - a + 1 AS INT)) AS n0,
+        (SELECT sum(total) FROM o WHERE o.customer_id = h.customer_id AND order_date BETWEEN a AND b) AS t,
+        (SELECT sum(total) FROM o WHERE o.customer_id = h.customer_id AND order_date < a AND order_date >= a - CAST(b - a + 1 AS INT)) AS t0
+      FROM h)
+SELECT campaign, count(customer_id) AS holders, CAST(sum(amount) AS BIGINT) AS amount, count(*) FILTER (WHERE n > 0) AS buyers,
+       count(*) FILTER (WHERE n0 > 0) AS buyers_before, CAST(coalesce(sum(t), 0) AS BIGINT) AS revenue,
+       CAST(coalesce(sum(t0), 0) AS BIGINT) AS revenue_before
+FROM r GROUP BY campaign
+"""

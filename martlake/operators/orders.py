@@ -27,6 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.functions.sqltext import channel_sql, payment_sql, ship_sql, status_sql
 from martlake.plans.keys import left_join_nullable
 from martlake.session import checkpoint
 
@@ -53,14 +54,19 @@ def apply_order_requests(
     ``orders``: clean orders (order_id, total, status codes); ``lines``: clean
     lines (order_id, product_id, qty); ``products``: product_id, list_price;
     ``stock``: product_id, max_qty, on_hand; ``requests``: seq, action,
-    order_id, product_id, qty.
+    order_id, product_id, qty.  The returned orders keep every column of
+    ``orders``.  Only the lines of requested orders are evaluated; all others
+    are copied.
     """
     req = requests.select(
         F.col("seq").cast("bigint").alias("seq"),
         F.upper(F.trim("action")).alias("action"),
         "order_id", "product_id", F.col("qty").cast("int").alias("qty"),
     )
-    head = orders.select("order_id", F.lit(True).alias("_order_ok"), F.col("status").alias("_status0"))
+    requested = req.select("order_id").distinct()
+    head = orders.join(requested, "order_id", "left_semi").select(
+        "order_id", F.lit(True).alias("_order_ok"), F.col("status").alias("_status0")
+    )
     prices = products.select(
         "product_id", F.lit(True).alias("_product_ok"),
         F.coalesce(F.col("list_price"), F.lit(0)).cast("bigint").alias("_price"),
@@ -100,10 +106,11 @@ def apply_order_requests(
     )
 
     # Line timelines: valid line requests plus one RETURN marker per line of a returned order.
+    own_lines = checkpoint(lines.join(valid.select("order_id").distinct(), "order_id", "left_semi"))
     line_reqs = valid.where(F.col("action").isin(*LINE_ACTIONS)).select(*req_cols, "_price")
     returned_ids = accepted_returns.select("order_id")
     keys_of_returned = (
-        lines.join(returned_ids, "order_id", "left_semi").select("order_id", "product_id")
+        own_lines.join(returned_ids, "order_id", "left_semi").select("order_id", "product_id")
         .unionByName(line_reqs.join(returned_ids, "order_id", "left_semi").select("order_id", "product_id"))
         .distinct()
     )
@@ -111,7 +118,7 @@ def apply_order_requests(
         F.col("_ret_seq").alias("seq"), F.lit(_MARK).alias("action"), "order_id", "product_id",
         F.lit(None).cast("int").alias("qty"), F.lit(0).cast("bigint").alias("_price"),
     )
-    init = lines.select("order_id", "product_id", F.col("qty").cast("bigint").alias("_init_qty"))
+    init = own_lines.select("order_id", "product_id", F.col("qty").cast("bigint").alias("_init_qty"))
     timeline = line_reqs.unionByName(markers).join(init, ["order_id", "product_id"], "left")
 
     w = Window.partitionBy("order_id", "product_id").orderBy("seq")
@@ -171,23 +178,18 @@ def apply_order_requests(
         .groupBy("order_id")
         .agg(F.sum("_delta").alias("_delta"))
     )
+    edited = F.coalesce(F.col("total"), F.lit(0)) + F.col("_delta")
     new_orders = (
-        orders.select("order_id", "total", "status")
-        .join(deltas, "order_id", "left")
+        orders.join(deltas, "order_id", "left")
         .join(accepted_returns.select("order_id", F.lit(True).alias("_returned")), "order_id", "left")
-        .select(
-            "order_id",
-            F.when(F.col("_delta").isNotNull(), F.coalesce(F.col("total"), F.lit(0)) + F.col("_delta"))
-            .otherwise(F.col("total")).cast("bigint").alias("total"),
-            F.when(F.col("_returned"), F.lit("RETURNED")).otherwise(F.col("status")).alias("status"),
-        )
+        .withColumn("total", F.coalesce(edited, F.col("total")).cast("bigint"))
+        .withColumn("status", F.when(F.col("_returned"), F.lit("RETURNED")).otherwise(F.col("status")))
+        .select(*orders.columns)
     )
 
     restock = t.where(F.col("_restock").isNotNull()).groupBy("product_id").agg(F.sum("_restock").alias("_back"))
-    new_stock = stock.join(restock, "product_id", "left").select(
-        "product_id", "max_qty",
-        (F.col("on_hand").cast("bigint") + F.coalesce(F.col("_back"), F.lit(0))).alias("on_hand"),
-    )
+    on_hand = F.col("on_hand").cast("bigint") + F.coalesce(F.col("_back"), F.lit(0))
+    new_stock = stock.join(restock, "product_id", "left").withColumn("on_hand", on_hand).select(*stock.columns)
     rejected = static_rejected.unionByName(return_rejected).unionByName(line_rejected)
     return OrderChanges(new_lines, new_orders, new_stock, rejected)
 
@@ -281,9 +283,8 @@ def decrement_stock(stock: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     unknown products change nothing and come back with reason ``unknown_product``.
     """
     taken = requests.groupBy("product_id").agg(F.sum("qty").alias("_taken"))
-    new_stock = stock.join(taken, "product_id", "left").select(
-        "product_id", (F.col("on_hand").cast("bigint") - F.coalesce("_taken", F.lit(0))).alias("on_hand")
-    )
+    on_hand = F.col("on_hand").cast("bigint") - F.coalesce("_taken", F.lit(0))
+    new_stock = stock.join(taken, "product_id", "left").withColumn("on_hand", on_hand).select(*stock.columns)
     rejected = requests.join(stock.select("product_id"), "product_id", "left_anti").withColumn(
         "reason", F.lit("unknown_product")
     )
@@ -343,6 +344,39 @@ def snapshot_diff(before: DataFrame, after: DataFrame, keys: list[str]) -> DataF
     return joined.withColumn("change", change).where(F.col("change").isNotNull()).select(*cols)
 
 
+def version_history(versions: DataFrame) -> DataFrame:
+    """Every version of each order with its period of validity.
+
+    ``versions``: clean order rows with ``loaded_at``; rows equal in order_id
+    and loaded_at are copies.  A version is valid from its ``loaded_at`` until
+    the order's next one (null: still valid).
+    """
+    w = Window.partitionBy("order_id").orderBy("loaded_at")
+    return (
+        versions.dropDuplicates(["order_id", "loaded_at"])
+        .withColumn("version", F.row_number().over(w))
+        .withColumn("valid_to", F.lead("loaded_at").over(w))
+        .select(
+            "order_id", "version", F.col("loaded_at").alias("valid_from"), "valid_to", "customer_id", "order_date",
+            "total", "payment_method", "status", "channel", "ship_address", "ship_status",
+        )
+    )
+
+
+def extend_history(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """``history`` with later deliveries added; one that arrives after a newer version splits its period."""
+    known = history.withColumnRenamed("valid_from", "loaded_at").drop("version", "valid_to")
+    return version_history(known.unionByName(versions.select(*known.columns)))
+
+
+ORDER_VERSION_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (order_id, loaded_at) * FROM store_orders)
+SELECT order_id, CAST(row_number() OVER w AS INT) AS version, loaded_at AS valid_from, lead(loaded_at) OVER w AS valid_to,
+       customer_id, order_date, total, {payment_sql()} AS payment_method, {status_sql()} AS status, {channel_sql()} AS channel,
+       ship_address, {ship_sql()} AS ship_status
+FROM v WINDOW w AS (PARTITION BY order_id ORDER BY loaded_at)
+"""
+
 REPEAT_REQUEST_CONFLICTS_SQL = """
 WITH r AS (SELECT seq, upper(trim(action)) AS action, order_id,
                   CASE WHEN upper(trim(action)) = 'RETURN' THEN NULL ELSE product_id END AS product_id

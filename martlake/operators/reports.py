@@ -46,6 +46,20 @@ def daily_revenue(orders: DataFrame, day: str | dt.date | None = None) -> DataFr
     )
 
 
+def restated_revenue(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per order day, ``daily_revenue`` of two states of the same orders, and how many of the day's orders differ."""
+    state = lambda orders, name: orders.select("order_id", "order_date", F.struct("total", "status").alias(name))
+    both = state(before, "before").join(state(after, "after").drop("order_date"), "order_id")
+
+    def figures(name: str) -> list:
+        counted = F.coalesce(F.col(f"{name}.status") != "RETURNED", F.lit(False))
+        revenue = F.sum(F.when(counted, F.coalesce(f"{name}.total", F.lit(0))).otherwise(F.lit(0)))
+        return [F.count_if(counted).alias(f"orders_{name}"), revenue.cast("bigint").alias(f"revenue_{name}")]
+
+    changed = F.count_if(~F.col("before").eqNullSafe(F.col("after"))).alias("changed_orders")
+    return both.groupBy("order_date").agg(*figures("before"), *figures("after"), changed)
+
+
 def sales_by_segment(orders: DataFrame, cards: DataFrame) -> DataFrame:
     """Non-returned orders and revenue by customer kind (MEMBER / WALK_IN) and channel."""
     members = cards.select("customer_id").distinct().withColumn("_member", F.lit(True))

@@ -160,10 +160,12 @@ def reconcile_stock(opening: DataFrame, movements: DataFrame, closing: DataFrame
 
 
 def stock_history(stock: DataFrame, movements: DataFrame) -> DataFrame:
-    """End-of-day stock per product and movement day, replayed back from today's stock."""
+    """End-of-day stock per product and movement day, replayed back from today's stock.
+
+    Movements are summed per day before anything is joined or sorted by product.
+    """
     daily = (
         unique_movements(movements)
-        .join(stock.select("product_id"), "product_id", "left_semi")
         .groupBy("product_id", utc_date("ts").alias("day"))
         .agg(F.sum("delta").cast("bigint").alias("net"))
     )

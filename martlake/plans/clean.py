@@ -82,15 +82,17 @@ def clean_lines(order_lines: DataFrame, store_orders: DataFrame, products: DataF
     """One row per (order_id, product_id) of valid raw lines, qty summed as bigint.
 
     The quantity filter reaches the file scan, and lines are summed before the
-    product lookup, so no step gathers all raw lines of a best seller.
+    product lookup, so no step gathers all raw lines of a best seller.  The
+    lookups are inner joins with distinct keys: a caller's choice of orders
+    passes through them down to the scan.
     """
     summed = (
         order_lines.where(F.col("qty") > 0)
-        .join(order_ids(store_orders), "order_id", "left_semi")
+        .join(order_ids(store_orders), "order_id")
         .groupBy("order_id", "product_id")
         .agg(F.sum(F.col("qty").cast("bigint")).alias("qty"))
     )
-    return summed.join(products.select("product_id").distinct(), "product_id", "left_semi").select("order_id", "product_id", "qty")
+    return summed.join(products.select("product_id").distinct(), "product_id").select("order_id", "product_id", "qty")
 
 
 def quarantined_lines(order_lines: DataFrame, store_orders: DataFrame, products: DataFrame) -> DataFrame:

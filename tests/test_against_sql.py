@@ -88,6 +88,7 @@ CASES = {
     "order_revenue_stream": (streams.order_revenue_stream, order_stream_sql.ORDER_REVENUE_STREAM_SQL),
     "ingest_orders_report": (audit.ingest_orders_report, audit_sql.INGEST_ORDERS_REPORT_SQL),
     "repeat_request_conflicts": (orders.repeat_request_conflicts, orders_sql.REPEAT_REQUEST_CONFLICTS_SQL),
+    "voucher_campaign_response": (loyalty.voucher_campaign_response, loyalty_sql.VOUCHER_CAMPAIGN_RESPONSE_SQL),
     "source_activity_stream": (streams.source_activity_stream, stream_sql.SOURCE_ACTIVITY_STREAM_SQL),
 }
 
@@ -110,6 +111,11 @@ def test_job_matches_sql(spark, name, folder):
     assert_same(job(spark, root), root, sql)
 
 
+def test_order_versions_match_sql(spark):
+    root = os.path.join(data_root(), "sf0.01")  # the odd tables hold copies of a version that differ
+    assert_same(orders.order_version_history(spark, root), root, orders_sql.ORDER_VERSION_HISTORY_SQL)
+
+
 @pytest.mark.parametrize("name", sorted(MOVEMENT_STREAMS))
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_movement_stream_matches_sql(spark, name, folder):

@@ -103,7 +103,7 @@ def _check(spark, changes, expected):
     exp_lines, exp_orders, exp_stock, exp_rejected = expected
     assert spark_rows(changes.lines) == spark_rows(
         spark.createDataFrame(exp_lines, "order_id string, product_id string, qty bigint"))
-    assert spark_rows(changes.orders) == spark_rows(
+    assert spark_rows(changes.orders.select("order_id", "total", "status")) == spark_rows(
         spark.createDataFrame(exp_orders, "order_id string, total bigint, status string"))
     assert spark_rows(changes.stock.select("product_id", "max_qty", "on_hand")) == spark_rows(
         spark.createDataFrame(exp_stock, "product_id string, max_qty int, on_hand bigint"))

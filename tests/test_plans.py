@@ -25,11 +25,11 @@ JOBS = {
     **{n: getattr(loyalty, n) for n in [
         "customer_spend", "monthly_retier", "stale_tiers", "birthday_customers", "birthday_voucher_run",
         "missed_vouchers", "duplicate_vouchers", "voucher_liability", "tier_distribution", "tier_migration",
-        "tier_next_month_projection", "inactive_members", "customer_profile"]},
+        "tier_next_month_projection", "inactive_members", "customer_profile", "voucher_campaign_response"]},
     **{n: getattr(orders, n) for n in [
         "apply_order_requests", "apply_order_requests_orders", "apply_order_requests_stock",
         "apply_order_requests_rejected", "snapshot_diff", "restock_returns", "decrement_stock",
-        "decrement_stock_rejected", "repeat_request_conflicts"]},
+        "decrement_stock_rejected", "repeat_request_conflicts", "order_version_history", "restate_daily_revenue"]},
     **{n: getattr(promotions, n) for n in [
         "active_promotions", "flash_sale_lines", "combo_sale_lines", "member_sale_lines", "price_orders",
         "promotion_usage", "promotion_discount_by_kind", "price_orders_with_fallback", "promotion_overlaps",
@@ -68,3 +68,33 @@ def test_plan_scales_out(spark, name):
             assert "Aggregate" in lines[i + 1] and "partial_" in lines[i + 1], f"{name} gathers rows into one task"
     if name not in ARROW_ALLOWED:
         assert "ArrowEvalPython" not in plan, f"{name} runs a Python UDF"
+
+
+HOT_PRODUCT_JOBS = {
+    "ingest_order_lines": audit.ingest_order_lines, "product_sales_by_product": reports.product_sales_by_product,
+    "return_rate_by_product": reports.return_rate_by_product, "stock_projection": stock.stock_projection,
+    "stock_history": stock.stock_history,
+}
+
+
+@pytest.mark.parametrize("name", sorted(HOT_PRODUCT_JOBS))
+def test_best_seller_is_summed_before_it_is_shuffled(spark, name):
+    """With tables too large to broadcast, no shuffle by product alone carries raw lines or movements."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    try:
+        for key in keys:
+            spark.conf.set(key, "-1")
+        df = HOT_PRODUCT_JOBS[name](spark, os.path.join(data_root(), "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    for i, line in enumerate(plan):
+        if "hashpartitioning(product_id#" in line and line.split("hashpartitioning(")[1].count("#") == 1:
+            end = next((j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan))
+            below = "\n".join(plan[i:end])
+            if "order_lines.parquet" in below or "stock_movements.parquet" in below:
+                assert "Aggregate" in below, f"{name} gathers raw rows by product"
+    if name != "stock_history":
+        assert all("GreaterThan(qty,0)" in line for line in plan if "order_lines.parquet" in line)

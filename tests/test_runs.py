@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from martlake.jobs import audit, loyalty, orders, promotions, reports, runs, stock
 from martlake.operators.upsert import OrdersUpsert
 from martlake.plans.clean import map_order_labels
-from martlake.sources.tables import read_table
+from martlake.sources.sinks import latest_set, write_set
+from martlake.sources.tables import Tables, read_table
 from tests.compare import spark_rows
 from tests.conftest import data_root
 
@@ -46,11 +47,63 @@ def test_runs_write_their_query_results(spark, root):
 
 def test_order_changes_are_written_together(spark, root):
     out = tempfile.mkdtemp(prefix="changes-")
-    runs.apply_order_requests(spark, root, out)
-    _same(spark, out, "order_lines", orders.apply_order_requests(spark, root))
-    _same(spark, out, "orders", orders.apply_order_requests_orders(spark, root))
-    _same(spark, out, "stock_levels", orders.apply_order_requests_stock(spark, root))
-    _same(spark, out, "order_requests_rejected", orders.apply_order_requests_rejected(spark, root))
+    done = runs.apply_order_requests(spark, root, out)
+    assert latest_set(spark, out) == done
+    _same(spark, done, "order_lines", orders.apply_order_requests(spark, root))
+    _same(spark, done, "orders", orders.apply_order_requests_orders(spark, root))
+    _same(spark, done, "stock_levels", orders.apply_order_requests_stock(spark, root))
+    _same(spark, done, "rejected", orders.apply_order_requests_rejected(spark, root))
+    restated = orders.restate_daily_revenue(spark, root).where("orders_after > 0")
+    _same(spark, done, "daily_revenue", restated.selectExpr("order_date", "orders_after order_count", "revenue_after revenue"))
+    columns = audit.ingest_orders(spark, root).columns
+    assert spark.read.parquet(os.path.join(done, "orders.parquet")).columns == columns
+
+
+def test_failed_run_leaves_the_earlier_set_current(spark):
+    out = tempfile.mkdtemp(prefix="sets-")
+    with pytest.raises(FileNotFoundError):
+        latest_set(spark, out)
+    first = write_set({"a": spark.range(3), "b": spark.range(4)}, out)
+    with pytest.raises(Exception, match="torn"):
+        write_set({"a": spark.range(5), "b": spark.range(1).select(F.raise_error(F.lit("torn")).alias("id"))}, out)
+    assert latest_set(spark, out) == first
+    assert latest_set(spark, out) != write_set({"a": spark.range(5)}, out) == latest_set(spark, out)
+
+
+def test_request_runs_write_whole_tables(spark, root):
+    # Made-up requests: one that applies and one that is refused.
+    t = Tables(spark, root)
+    shopper = t.shoppers.join(t.loyalty_cards, "customer_id", "left_semi").first()["customer_id"]
+    product = t.stock_levels.first()
+    category = t.product_categories.first()["category_id"]
+    cases = [
+        (runs.retier_customers, "loyalty_cards", 0, [(shopper,), ("none",)], "customer_id string"),
+        (runs.append_orders, "orders", 1, [(1, "DHnew", shopper), (2, "DHnew", shopper)], "seq bigint, order_id string, customer_id string"),
+        (runs.decrement_stock, "stock_levels", 0, [(product["product_id"], 7), ("none", 1)], "product_id string, qty int"),
+        (runs.register_products, "products", 1, [(1, "SPnew", "n", "m", 5, category), (2, "SPother", "n", "m", 5, "none")],
+         "seq bigint, product_id string, product_name string, manufacturer string, list_price bigint, category_id string"),
+    ]
+    for run, name, more, rows, schema in cases:
+        done = run(spark, root, tempfile.mkdtemp(prefix="requests-"), spark.createDataFrame(rows, schema))
+        before = audit.ingest_orders(spark, root) if name == "orders" else getattr(t, name)
+        after = spark.read.parquet(os.path.join(done, f"{name}.parquet"))
+        assert after.columns == before.columns and after.count() == before.count() + more
+        assert spark.read.parquet(os.path.join(done, "rejected.parquet")).count() == 1
+        if name == "stock_levels":
+            assert after.where(F.col("product_id") == product["product_id"]).first()["on_hand"] == product["on_hand"] - 7
+
+
+def test_order_history_grows_with_later_deliveries(spark, root):
+    out, half, rest = (tempfile.mkdtemp(prefix=p) for p in ("history-", "even-", "odd-"))
+    raw = read_table(spark, root, "store_orders")
+    late = F.crc32(F.col("loaded_at").cast("string").cast("binary")) % 2 == 0
+    raw.where(~late).write.parquet(os.path.join(half, "store_orders.parquet"))
+    raw.where(late).write.parquet(os.path.join(rest, "store_orders.parquet"))
+    first = runs.extend_order_history(spark, half, out)
+    whole = runs.extend_order_history(spark, rest, out, history=first)
+    _same(spark, whole, "order_history", orders.order_version_history(spark, root))
+    again = runs.extend_order_history(spark, root, out, history=whole)
+    _same(spark, again, "order_history", orders.order_version_history(spark, root))
 
 
 def test_a_run_can_be_started_again(spark, root):
@@ -113,8 +166,8 @@ def test_accounts_are_written_together_and_null_actions_rejected(spark, root):
         [(1, "C", "0999999991", "An", None, None, None, True), (2, None, "0999999992", "Bo", None, None, None, True)],
         "seq bigint, action string, customer_id string, name string, tier string, issued_on date, birth_date date, has_card boolean",
     )
-    runs.manage_accounts(spark, root, out, requests)
+    out = runs.manage_accounts(spark, root, out, requests)
     for name in ("shoppers", "loyalty_cards"):
         assert read_table(spark, out, name).count() == read_table(spark, root, name).count() + 1
-    rejected = spark.read.parquet(os.path.join(out, "account_requests_rejected.parquet"))
+    rejected = spark.read.parquet(os.path.join(out, "rejected.parquet"))
     assert [(r["seq"], r["reason"]) for r in rejected.collect()] == [(2, "unknown_action")]
