@@ -18,7 +18,7 @@ import regex
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 CHUNK_CHARS = 1 << 17  # characters worked on at once; one longer text is its own chunk
-KEPT_PRETOKENS = 250_000  # distinct pre-tokens remembered by a worker before it starts afresh
+KEPT_PRETOKENS = 1_000_000  # distinct pre-tokens remembered by a worker before it starts afresh
 
 
 @lru_cache(1)
@@ -117,6 +117,40 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+class KeyTable:
+    """Number of each distinct 64-bit key in the order of arrival: a hash table in arrays, for up to ``room`` keys."""
+
+    def __init__(self, room: int):
+        self.slots = np.full(1 << (2 * room).bit_length(), -1, np.int32)
+        self.keys, self.count = np.zeros(room, np.uint64), 0
+
+    def _home(self, keys: np.ndarray) -> np.ndarray:
+        return (keys & np.uint64(len(self.slots) - 1)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Number of each key, -1 for those not in the table."""
+        found = np.full(len(keys), -1, np.int64)
+        open_, at = np.arange(len(keys)), self._home(keys)
+        while len(open_):
+            here = self.slots[at]
+            same = (here >= 0) & (self.keys[here] == keys[open_])
+            found[open_[same]] = here[same]
+            on = (here >= 0) & ~same
+            open_, at = open_[on], (at[on] + 1) % len(self.slots)
+        return found
+
+    def add(self, keys: np.ndarray) -> None:
+        """Number keys that are distinct and not in the table yet."""
+        new, at = np.arange(self.count, self.count + len(keys)), self._home(keys)
+        self.keys[new] = keys
+        self.count += len(keys)
+        while len(new):
+            free = self.slots[at] < 0
+            self.slots[at[free]] = new[free]
+            on = self.slots[at] != new  # taken before, or just now by another key
+            new, at = new[on], (at[on] + 1) % len(self.slots)
+
+
 class PretokenEncoder:
     """Token ids of whole texts from a function that encodes single pre-tokens.
 
@@ -130,14 +164,14 @@ class PretokenEncoder:
         self.hash = PrefixHash()
         self._forget()
 
-    def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+    def _forget(self, room: int = KEPT_PRETOKENS) -> None:
+        self.known = KeyTable(room)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 0
         self.starts, self.lengths = np.zeros(1 << 14, np.int64), np.zeros(1 << 14, np.int64)
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
+    def _learn(self, keys: np.ndarray, words: list[str]) -> None:
         ids, lengths = self.encode_words(words)
-        count = len(self.known)
+        count = self.known.count
         while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while count + len(words) > len(self.starts):
@@ -147,7 +181,7 @@ class PretokenEncoder:
         self.lengths[count : count + len(words)] = lengths
         self.starts[count : count + len(words)] = self.used + np.cumsum(lengths) - lengths
         self.used += len(ids)
-        self.known.update(zip(keys, range(count, count + len(words)), strict=True))
+        self.known.add(keys)
 
     def _chunk(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         points, bounds = code_points(texts)
@@ -156,17 +190,16 @@ class PretokenEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         ends = np.append(starts[1:], len(points))
         codes, keys = pd.factorize(self.hash.slices(points, starts, ends))
-        if len(self.known) + len(keys) > KEPT_PRETOKENS and self.known:
-            self._forget()
-        keys = keys.tolist()
-        places = [self.known.get(k, -1) for k in keys]
-        if missing := [i for i, p in enumerate(places) if p < 0]:
+        if self.known.count + len(keys) > len(self.known.keys):
+            self._forget(max(KEPT_PRETOKENS, len(keys)))
+        places = self.known.find(keys)
+        if len(missing := np.flatnonzero(places < 0)):
             where = np.empty(len(keys), np.int64)
             where[codes[::-1]] = np.arange(len(codes))[::-1]
             joined, at = "".join(texts), where[missing]
-            self._learn([keys[i] for i in missing], [joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
-            places = [self.known[k] for k in keys]
-        words = np.asarray(places, np.int64)[codes]
+            places[missing] = np.arange(self.known.count, self.known.count + len(missing))
+            self._learn(keys[missing], [joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+        words = places[codes]
         lengths = self.lengths[words]
         total = np.append(0, np.cumsum(lengths))
         return self.ids[ragged(self.starts[words], lengths)], np.diff(total[np.searchsorted(starts, bounds)])

@@ -48,6 +48,16 @@ def library_encoder(path: str):
         lengths = np.array([len(x) for x in ids], np.int64)
         return np.fromiter(itertools.chain.from_iterable(ids), np.uint32, int(lengths.sum())), lengths
 
+    def flat_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for pre-tokens, as one list of words: each byte belongs to one token, so byte lengths tell whose ids are whose."""
+        ids = np.array(tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids, np.uint32)
+        token_ends = np.cumsum(token_bytes[ids])
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        ends = np.searchsorted(token_ends, word_ends) + 1
+        if len(ids) != ends[-1] or (token_ends[ends - 1] != word_ends).any():
+            raise ValueError(f"{path} does not keep every byte of a text")
+        return ids, np.diff(ends, prepend=0)
+
     spec = json.loads(tokenizer.to_str())
     before, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens") or []
     by_pretoken = (
@@ -55,4 +65,9 @@ def library_encoder(path: str):
         and spec["model"]["type"] == "BPE" and not spec.get("normalizer")
         and not any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added)
     )
-    return PretokenEncoder(flat, {t["content"]: t["id"] for t in added}) if by_pretoken else _WholeTexts(flat)
+    if not by_pretoken:
+        return _WholeTexts(flat)
+    vocabulary = tokenizer.get_vocab()
+    token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # byte-level tokens are written with one character a byte
+    return PretokenEncoder(flat_words, {t["content"]: t["id"] for t in added})
