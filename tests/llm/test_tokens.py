@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from martlake.llm import batches, bpe, packing, token_files
+from martlake.llm.pretokens import KeyTable
 from martlake.llm.tokens import library_encoder, tokenizer_path
 
 # Made-up texts with everything that splits or joins tokens in odd ways.
@@ -43,6 +44,16 @@ def test_both_encoders_equal_the_library(texts):
     assert table.decode(np.array(expected, np.int64)).decode() == "".join(texts)
 
 
+def test_key_table_numbers_keys_that_share_a_slot():
+    table, keys = KeyTable(300), np.arange(1, 301, dtype=np.uint64) << np.uint64(40)  # all start at slot 0
+    keys[::3] = np.uint64(2**64 - 1) - np.arange(100, dtype=np.uint64)  # from the last slots on
+    table.add(keys[:200])
+    assert table.find(keys).tolist() == [*range(200), *[-1] * 100]
+    table.add(keys[200:])
+    assert table.find(keys[::-1]).tolist() == [*range(300)][::-1]
+    assert table.find(keys[:0]).tolist() == []
+
+
 def _documents(spark, extra="lang string, ids string"):
     return spark.createDataFrame([(i, t, "en", "clash") for i, t in enumerate(TEXTS)], f"doc_id bigint, text string, {extra}")
 
