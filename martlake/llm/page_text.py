@@ -26,32 +26,39 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 RAW = set("script style noscript template textarea title iframe svg".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 ASIDE = set("nav header footer aside form menu dialog button select head".split())
-#: Words in a class, id or role that mark a part of the page as no article text.
-ASIDE_WORDS = set(
-    "ad ads advert advertisement advertising adsense banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "header masthead menu nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+#: Whole class names, ids and roles that mark a part of the page as no article text.
+ASIDE_NAMES = set(
+    "ad ads advert advertisement advertising adsense ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper banner breadcrumb breadcrumbs "
+    "consent consent-banner cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice footer footer-widgets header "
+    "main-menu main-nav main-navigation masthead menu nav nav-links nav-menu navbar navigation newsletter newsletter-form newsletter-signup notice "
+    "popup promo promoted related related-articles related-links related-posts share share-buttons sharing sidebar signup site-footer "
+    "site-header site-nav site-navigation social social-links social-media social-share sponsor sponsored subscribe subscribe-form toolbar "
+    "widget widget-area".split()
 )
+COMMENT_NAMES = set("comment comments comment-form comment-list comment-respond comment-section comments-area comments-section disqus disqus_thread post-comments".split())
+NEVER_ASIDE = {"html", "body", "main", "article"}
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 MARKS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-WORD = re.compile(r"[a-z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 
 
 class Block:
-    """Text between two block boundaries, with the elements (by number) and tags around it."""
+    """Text between two block boundaries, with the elements (by number) and tags around it.
 
-    __slots__ = ("elements", "path", "text")
+    ``named`` holds those of the elements whose names mark an aside, and ``comment`` is set inside readers' comments.
+    """
+
+    __slots__ = ("comment", "elements", "named", "path", "text")
 
-    def __init__(self, elements: tuple[int, ...], path: str, text: str):
-        self.elements, self.path, self.text = elements, path, text
+    def __init__(self, elements: tuple[int, ...], path: str, text: str, named: tuple[int, ...] = (), comment: bool = False):
+        self.elements, self.path, self.text, self.named, self.comment = elements, path, text, named, comment
 
 
 def blocks(html: str) -> list[Block]:
-    """Blocks of visible text outside menus, headers, footers, sidebars, notices, adverts, forms and comments."""
+    """Blocks of visible text outside the elements for menus, headers, footers, sidebars and forms."""
     out: list[Block] = []
-    stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, number, left out
+    stack: list[tuple[str, int, bool, tuple[int, ...], bool]] = [("", 0, False, (), False)]  # tag, number, left out, named, comment
     parts: list[str] = []
     at, number, raw_end = 0, 0, None
 
@@ -59,11 +66,11 @@ def blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         parts.clear()
         if text and not stack[-1][2]:
-            outer = [(tag, n) for tag, n, _ in stack if tag not in INLINE]
-            out.append(Block(tuple(n for _, n in outer), "/".join(tag for tag, _ in outer), text))
+            outer = [(tag, n) for tag, n, *_ in stack if tag not in INLINE]
+            out.append(Block(tuple(n for _, n in outer), "/".join(tag for tag, _ in outer), text, *stack[-1][3:]))
 
     def close(index: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in stack[index:]):
+        if any(tag not in INLINE for tag, *_ in stack[index:]):
             flush()
         del stack[index:]
 
@@ -92,7 +99,7 @@ def blocks(html: str) -> list[Block]:
         if tag in VOID:
             continue
         if tag not in INLINE:
-            open_tags = [t for t, _, _ in stack]
+            open_tags = [t for t, *_ in stack]
             for i in range(len(stack) - 1, 0, -1):
                 if open_tags[i] in CLOSES.get(tag, ()) or open_tags[i] == "p":
                     close(i)
@@ -100,10 +107,16 @@ def blocks(html: str) -> list[Block]:
                 if open_tags[i] not in INLINE and open_tags[i] not in ("td", "th"):
                     break
             flush()
-        marks = {w for a, b, c in MARKS.findall(m[3]) for w in WORD.findall((a or b or c).lower())} if "=" in m[3] else set()
         number += 1
-        aside = tag in ASIDE and not (tag == "header" and any(t == "article" for t, _, _ in stack))
-        stack.append((tag, number, stack[-1][2] or aside or bool(marks & ASIDE_WORDS)))
+        names = set()
+        if "=" in m[3] and tag not in NEVER_ASIDE:
+            names = {w for a, b, c in MARKS.findall(m[3]) for w in (a or b or c).lower().split()}
+        in_article = any(t == "article" for t, *_ in stack)
+        if in_article:
+            names.discard("header")
+        aside = tag in ASIDE and not (tag == "header" and in_article)
+        _, _, left_out, named, comment = stack[-1]
+        stack.append((tag, number, left_out or aside, (*named, number) if names & ASIDE_NAMES else named, comment or bool(names & COMMENT_NAMES)))
     close(1)
     flush()
     return out
@@ -121,17 +134,48 @@ def path_scores(found: list[Block]) -> np.ndarray:
     return (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
 
 
+def high_scoring(found: list[Block]) -> np.ndarray:
+    """Which blocks reach half the average score of the text."""
+    scores, sizes = path_scores(found), np.array([len(b.text) for b in found])
+    return scores >= (scores * sizes).sum() / sizes.sum() / 2
+
+
+def landmarks(block: Block) -> list[int]:
+    """The elements ``article`` and ``main`` around a block, the outermost first."""
+    return [n for n, tag in zip(block.elements, block.path.split("/"), strict=True) if tag in ("article", "main")]
+
+
+def without_asides(found: list[Block]) -> list[Block]:
+    """The blocks outside readers' comments and elements named as asides.
+
+    A name says nothing where the element holds most of the page's high-scoring
+    text, unless the page has an article beside it.  Comments stay only if the
+    page has no other text.
+    """
+    found = [b for b in found if not b.comment] or found
+    if not any(b.named for b in found):
+        return found
+    held, total, near = Counter(), 0, set()
+    for b, yes in zip(found, high_scoring(found).tolist(), strict=True):
+        if yes:
+            total += len(b.text)
+            held.update(dict.fromkeys(b.named, len(b.text)))
+        if landmarks(b):
+            near.update(b.named)
+    article = any(landmarks(b) for b in found)
+    asides = {n for b in found for n in b.named if 2 * held[n] <= total or (article and n not in near)}
+    return [b for b in found if not asides.intersection(b.named)]
+
+
 def main_text(html: str) -> str:
     """The article's blocks in page order, joined by an empty line; empty if the page has none."""
-    found = blocks(html)
+    found = without_asides(blocks(html))
     if not found:
         return ""
-    scores, sizes = path_scores(found), np.array([len(b.text) for b in found])
-    chosen = scores >= (scores * sizes).sum() / sizes.sum() / 2
     held = Counter()
-    for b, size, yes in zip(found, sizes.tolist(), chosen.tolist(), strict=True):
+    for b, yes in zip(found, high_scoring(found).tolist(), strict=True):
         if yes:
-            held.update(dict.fromkeys(b.elements[:-1] or b.elements, size))
+            held.update(dict.fromkeys(b.elements[:-1] or b.elements, len(b.text)))
     most = 0.8 * max(held.values())
     article = max(n for n, size in held.items() if size >= most)  # the innermost: elements are numbered as they open
     return "\n\n".join(b.text for b in found if article in b.elements)

@@ -144,6 +144,20 @@ def test_main_text_of_pages(spark):
     }
 
 
+def test_names_of_page_parts_do_not_hide_the_article():
+    line = "A paragraph, with signs, that is long enough to count as text."
+    body = f"<h1>Head</h1><p>{line}</p><p>{line}</p>"
+    whole = f"Head\n\n{line}\n\n{line}"
+    aside = "<div class='box sidebar'><p>Other, short.</p></div>"
+    for page in (
+        f"<body class='has-sidebar sidebar'><article class='post comments comments-open'>{body}</article>{aside}</body>",
+        f"<div class='text-widget widget-text-editor'>{body}</div>{aside}",
+        f"<div class='widget'>{body}</div>{aside}",
+        f"<article>{body}</article><div class='sidebar'>{body * 4}</div><div id='comments'>{body * 4}</div>",
+    ):
+        assert page_text.main_text(page) == whole
+
+
 def test_search_equals_brute_force(spark):
     random_state = np.random.default_rng(4)
     vectors = random_state.integers(-20, 20, (700, 12))
