@@ -4,9 +4,10 @@ Every block of text on a page has a path of tags from the root.  Navigation,
 adverts and notices have paths with many short, unpunctuated blocks; an article
 has paths with long, punctuated ones.  Per path, the text length and the
 punctuation per block are computed, smoothed over neighbouring blocks, fused by
-multiplication, and compared with a threshold.  The smallest element that
-holds most of the text above it is the article; its headings and short
-paragraphs belong to it too.
+multiplication, and compared with a threshold.  If the text above it lies in
+``article`` or ``main``, these are the article as a whole.  Otherwise it is the
+smallest element that holds all of that text and the main heading.  Headings
+and short paragraphs inside belong to it too.
 """
 
 from __future__ import annotations
@@ -172,12 +173,11 @@ def main_text(html: str) -> str:
     found = without_asides(blocks(html))
     if not found:
         return ""
-    held = Counter()
-    for b, yes in zip(found, high_scoring(found).tolist(), strict=True):
-        if yes:
-            held.update(dict.fromkeys(b.elements[:-1] or b.elements, len(b.text)))
-    most = 0.8 * max(held.values())
-    article = max(n for n, size in held.items() if size >= most)  # the innermost: elements are numbered as they open
+    chosen = [b for b, yes in zip(found, high_scoring(found).tolist(), strict=True) if yes]
+    if sum(len(b.text) for b in chosen if landmarks(b)) >= 0.8 * sum(len(b.text) for b in chosen):
+        return "\n\n".join(b.text for b in found if landmarks(b))
+    needed = [*chosen, *[b for b in found if b.path.endswith("/h1")]]
+    article = max(set.intersection(*[set(b.elements[:-1] or b.elements) for b in needed]))  # the innermost: elements are numbered as they open
     return "\n\n".join(b.text for b in found if article in b.elements)
 
 

@@ -158,6 +158,14 @@ def test_names_of_page_parts_do_not_hide_the_article():
         assert page_text.main_text(page) == whole
 
 
+def test_the_article_is_whole():
+    line = "A paragraph, with signs, that is long enough to count as text."
+    long, text = f"<p>{line}</p>" * 9, "\n\n".join([line] * 9)
+    assert page_text.main_text(f"<article><h1>Head</h1><p>Lead</p><div>{long}</div></article>") == f"Head\n\nLead\n\n{text}"
+    assert page_text.main_text(f"<main><section>{long}</section><section><p>{line}</p></section></main>") == f"{text}\n\n{line}"
+    assert page_text.main_text(f"<div><h1>Head</h1><div>{long}</div><div><p>{line}</p></div></div>") == f"Head\n\n{text}\n\n{line}"
+
+
 def test_search_equals_brute_force(spark):
     random_state = np.random.default_rng(4)
     vectors = random_state.integers(-20, 20, (700, 12))
