@@ -113,6 +113,19 @@ def test_license_notices(spark):
     assert all(texts[r.doc_id][r.start : r.end] == licenses.NOTICES[r.license] for r in found)
 
 
+def test_license_headers_and_full_texts(spark):
+    filler = " ".join(WORDS)
+    full = {p: t for p, t in licenses.known_templates() if len(t) > 600}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "Apache-2.0"} <= set(full)
+    headers = [(name, "# " + text.replace(" under ", "\n# under ")) for name, text in licenses.HEADERS]
+    texts = [*headers, *full.items(), ("MIT", "released under the MIT License, and"), ("MIT", "(Released under the MIT License)")]
+    docs = spark.createDataFrame([(i, f"{filler} {t} {filler}") for i, (_, t) in enumerate(texts)], "doc_id int, text string")
+    found = sorted((r.doc_id, r.license) for r in licenses.scan_licenses(docs).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(texts)]
+    together = spark.createDataFrame([("\n\n".join(t for _, t in headers),)], "text string")
+    assert {r.license for r in licenses.scan_licenses(together).collect()} == {name for name, _ in headers}
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "Write to jo.doe+x@mail.example.org, call +1 (202) 555-0143 or see 10.0.0.256 and 10.0.0.25; card 4111 1111 1111 1111."
