@@ -197,6 +197,11 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     link with nothing.  Rows that repeat an id are compared like any others;
     null ids are allowed and are never the smallest of a group with other ids.
     """
+    return _labelled_groups(docs, words, percent, doc_id, text).drop("label")
+
+
+def _labelled_groups(docs: DataFrame, words: int, percent: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``jaccard_groups`` with ``label``, which tells groups apart even where their rows share an id; null without words."""
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"), F.xxhash64(text).alias("text_hash"))
     docs = docs.withColumn("text_hash", F.when(F.col("text").isNotNull(), F.col("text_hash")))
     added = [("n_shingles", "bigint"), ("set_id", "bigint"), ("parts", "array<bigint>")]
@@ -244,9 +249,9 @@ def jaccard_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     named = sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left").select("set_id", "least_id", F.coalesce("label", "set_id").alias("label"))
     named = checkpoint(named)
     least = named.groupBy("label").agg(F.min("least_id").alias("component"))
-    component = named.join(least, "label").select("set_id", "component")
+    component = named.join(least, "label").select("set_id", "component", "label")
     return described.drop("parts").join(component, "set_id", "left").select(
-        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), "label"
     )
 
 
@@ -258,9 +263,9 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     one does.
     """
     same = lambda a, b: a.doc_id.eqNullSafe(b.doc_id) & a.text_hash.eqNullSafe(b.text_hash)
-    groups = checkpoint(jaccard_groups(docs, words, percent))
-    kept = groups.where("doc_id <=> component_id").groupBy("component_id").agg(F.min("text_hash").alias("kept_hash"))
-    marked = groups.join(kept.withColumnRenamed("component_id", "c"), F.col("component_id").eqNullSafe(F.col("c")), "left")
+    groups = checkpoint(_labelled_groups(docs, words, percent))
+    kept = groups.where("doc_id <=> component_id").groupBy("label").agg(F.min("text_hash").alias("kept_hash"))
+    marked = groups.join(kept, "label", "left")
     stays = (F.col("n_shingles") == 0) | (F.col("doc_id").eqNullSafe(F.col("component_id")) & F.col("text_hash").eqNullSafe(F.col("kept_hash")))
     gone = small(checkpoint(marked.where(~stays).select("doc_id", "text_hash").distinct()))
     twice = small(checkpoint(groups.groupBy("doc_id", "text_hash").count().where("count > 1").select("doc_id", "text_hash")))

@@ -59,6 +59,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(kept, key=str) == sorted([(1, "a b c d e f g"), (3, None), (4, "x y"), (None, "q r s")], key=str)
 
 
+def test_different_texts_with_equal_or_no_ids_stay(spark):
+    rows = [(None, "a b c d e f g"), (None, "h i j k l m n"), (None, "h i j k l m n"), (5, "o p q r s t u"), (5, "v w x y z"), (6, "v w x y z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in ngram_join.drop_near_copies(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[1], rows[3], rows[4]], key=str)
+
+
 def test_component_labels_of_a_long_chain(spark):
     edges = spark.range(100).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.sql("select 500L, 400L"))
     labels = {r.node: r.label for r in component_labels(edges).collect()}
