@@ -3,9 +3,9 @@
 The patterns find e-mail addresses, IP addresses, card and phone numbers.  The
 conditional random field labels words by their shape and their neighbours'
 shapes (``+9 (9) 9-9``), is trained from a small labelled table, and finds for
-instance numbers written like a card that fail the check digit, or keys in
-quotes.  It reads the surroundings of every word with a digit or an at sign;
-none of these kinds of data does without.
+instance keys in quotes.  It reads the surroundings of every word with a digit,
+an at sign or a quoted value behind ``=`` or ``:``; none of these kinds of data
+does without.  Numbers that fail the check digit are no card numbers.
 """
 
 from __future__ import annotations
@@ -27,8 +27,19 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-AROUND = 3  # words before and behind a word with a digit or an at sign
+AROUND = 3  # words before and behind a word that may be personal data
 EDGES = " .,;:!?\"'()[]{}<>*#$%&|="
+SECRET_NAME = re.compile(r"\b(?:token|secret|password|api_?key)\s?[=:]\s?\"", re.I)
+SECRET = re.compile(SECRET_NAME.pattern + r"([^\"\s]{8,200})\"", re.I)
+#: Made-up lines that teach the field which quoted words are secrets: those behind a secret's name.
+QUOTED_WORDS = [
+    f'{before}{name}{sign}"{value}"{behind}'
+    for name in ("token", "secret", "password", "api_key", "title", "class", "color", "file_name")
+    for sign in (" = ", "=", ": ")
+    for value in ("correcthorse", "Blueberry")
+    for before, behind in (("", ""), ("with ", " and more"))
+]
+QUOTED_VALUE = r"[=:]\s?\""
 Span = tuple[str, int, int]
 
 
@@ -52,15 +63,20 @@ def emails(text: str):
         at = text.find("@", max(done, at + 1))
 
 
-def pattern_spans(text: str, check: bool = True) -> list[Span]:
-    """Spans of the four patterns, by start and then kind; without ``check`` also card numbers with a wrong check digit."""
+def is_card(written: str) -> bool:
+    """Whether the digits in ``written`` are as many as a card number has and pass the check digit."""
+    digits = "".join(c for c in written if c in "0123456789")
+    return 12 <= len(digits) <= 19 and luhn(digits)
+
+
+def pattern_spans(text: str) -> list[Span]:
+    """Spans of the four patterns, by start and then kind."""
     out = [("email", a, b) for a, b in emails(text)]
     for m in IP.finditer(text):
         if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0")[:4] or 0) <= 255 for p in m[0].split(".")):
             out.append(("ip", *m.span()))
     for m in CARD.finditer(text):
-        digits = m[0].replace(" ", "").replace("-", "")
-        if 12 <= len(digits) <= 19 and (not check or luhn(digits)):
+        if is_card(m[0]):
             out.append(("card", *m.span()))
     if "+" in text:
         for m in PHONE.finditer(text):
@@ -70,13 +86,17 @@ def pattern_spans(text: str, check: bool = True) -> list[Span]:
 
 
 def word_runs(contents: list[str]) -> list[tuple[int, list[tuple[int, int]]]]:
-    """Runs of words around each word with a digit or an at sign: (text, words as (start, end))."""
+    """Runs of words around each word with a digit, an at sign or a quoted value: (text, words as (start, end))."""
     out, before = [], 0
     for chunk in text_chunks(contents):
         points, bounds = code_points(chunk)
         starts, ends = word_bounds(points, bounds)
-        marks = np.flatnonzero(((points >= 48) & (points <= 57)) | (points == 64))
-        words = np.unique(np.searchsorted(starts, marks, "right") - 1)
+        marked = ((points >= 48) & (points <= 57)) | (points == 64)
+        quotes = np.flatnonzero(points == 34)
+        before_quote = points[np.maximum(quotes - 1, 0)]
+        before_quote = np.where(before_quote == 32, points[np.maximum(quotes - 2, 0)], before_quote)
+        marked[quotes[(before_quote == 61) | (before_quote == 58)]] = True
+        words = np.unique(np.searchsorted(starts, np.flatnonzero(marked), "right") - 1)
         before += len(chunk)
         if not len(words):
             continue
@@ -104,7 +124,7 @@ def shapes(word: str) -> tuple[str, str]:
 class ShapeField:
     """Linear-chain conditional random field over word shapes; one label per kind of data, and none."""
 
-    SLOTS = 6  # fine and coarse shape of the word, the one before and the one behind
+    SLOTS = 7  # fine and coarse shape of the word, the one before and the one behind; whether it is the value of a named secret
 
     def __init__(self, labels: list[str]):
         self.labels = labels
@@ -114,7 +134,9 @@ class ShapeField:
         own = [("", ""), *[shapes(text[a:b]) for a, b in words], ("", "")]
         out = np.zeros((len(words), self.SLOTS), np.int64)
         for i in range(len(words)):
-            for slot, shape in enumerate((*own[i + 1], *own[i], *own[i + 2])):
+            a, b = words[i]
+            named = '"' in text[a:b] and any(m.end() > a for m in SECRET_NAME.finditer(text, max(0, a - 24), b))
+            for slot, shape in enumerate((*own[i + 1], *own[i], *own[i + 2], "named" if named else "")):
                 key = (slot, shape)
                 if learn:
                     self.known.setdefault(key, len(self.known) + 1)
@@ -210,21 +232,19 @@ class ShapeField:
         return found
 
 
-SECRET = re.compile(r"\b(?:token|secret|password|api_?key)\s?[=:]\s?\"([^\"\s]{8,200})\"", re.I)
-
-
 def example_rows(docs: DataFrame, text: str = "text", rows: int = 800) -> list[tuple[str, list[Span]]]:
-    """A small labelled table from ``docs``: at most ``rows`` lines with digits, chosen by their hash.
+    """A small labelled table from ``docs``: at most ``rows`` lines with digits, at signs or quoted values, chosen by their hash.
 
     The lines come from about fifty times as many texts, however large the
-    corpus.  Numbers written like a card count whatever their check digit, and
-    so do keys in quotes.
+    corpus.  The labels are the matches of the patterns, and keys in quotes;
+    numbers that fail the check digit are labelled as no data.  ``QUOTED_WORDS``
+    are added.
     """
     part = min(1.0, 50 * rows / max(docs.count(), 1))
     chosen = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < part * 1_000_000)
-    lines = chosen.select(F.explode(F.split(text, "\n")).alias("line")).where(F.col("line").rlike("[0-9@]"))
+    lines = chosen.select(F.explode(F.split(text, "\n")).alias("line")).where(F.col("line").rlike(f"[0-9@]|{QUOTED_VALUE}"))
     found = [r["line"] for r in lines.orderBy(F.xxhash64("line"), "line").limit(rows).collect()]
-    return [(x, [*pattern_spans(x, check=False), *[("secret", *m.span(1)) for m in SECRET.finditer(x)]]) for x in found]
+    return [(x, [*pattern_spans(x), *[("secret", *m.span(1)) for m in SECRET.finditer(x)]]) for x in [*found, *QUOTED_WORDS]]
 
 
 def train(rows: list[tuple[str, list[Span]]]) -> ShapeField:
@@ -236,7 +256,8 @@ def find_personal_data(docs: DataFrame, field: ShapeField, text: str = "text") -
     """Add ``found``: spans (``kind``, ``start``, ``end`` in code points, ``exact``) of every whole text, by start and kind.
 
     ``exact`` spans come from the patterns; the others from the field, and only
-    where no pattern has matched.  A null text has none.
+    where no pattern has matched and, for card numbers, the check digit is right.
+    A null text has none.
     """
     docs = docs.withColumn(text, F.col(text).cast("string"))
     kind = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("exact", pa.bool_())])
@@ -246,7 +267,7 @@ def find_personal_data(docs: DataFrame, field: ShapeField, text: str = "text") -
             contents, rows = texts(batch, text), []
             for content, more in zip(contents, field.spans(contents), strict=True):
                 exact = pattern_spans(content)
-                rest = [s for s in more if not any(s[1] < b and a < s[2] for _, a, b in exact)]
+                rest = [s for s in more if not any(s[1] < b and a < s[2] for _, a, b in exact) and (s[0] != "card" or is_card(content[s[1] : s[2]]))]
                 both = [(*s, True) for s in exact] + [(*s, False) for s in rest]
                 both.sort(key=lambda s: (s[1], KINDS.index(s[0]) if s[0] in KINDS else len(KINDS), s[0]))
                 rows.append([dict(zip(("kind", "start", "end", "exact"), s, strict=True)) for s in both])

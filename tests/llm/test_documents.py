@@ -150,6 +150,21 @@ def test_personal_data(spark):
     assert (clean[2], clean[3]) == (None, "plain")
 
 
+def test_labels_of_numbers_and_quoted_words(spark):
+    # Made-up numbers and passwords.
+    draw = random.Random(6)
+    numbers = ["".join(draw.choices("0123456789", k=16)) for _ in range(400)]
+    docs = spark.createDataFrame([(i, f"number {n} in line {i}") for i, n in enumerate(numbers)], "doc_id int, text string")
+    rows = personal_data.example_rows(docs)
+    assert {bool(spans) for text, spans in rows if text.startswith("number")} == {True, False}
+    assert all(personal_data.luhn(text[a:b]) for text, spans in rows for kind, a, b in spans if kind == "card")
+    found = personal_data.find_personal_data(docs, personal_data.train(rows)).collect()
+    assert [len(r.found) for r in found] == [int(personal_data.luhn(n)) for n in numbers]
+    odd = spark.createDataFrame([('my password = "sunflower" here',), ('a color = "sunflower" here',), ('api_key: "sunflower"',)], "text string")
+    clean = [r.text for r in personal_data.redact(personal_data.find_personal_data(odd, personal_data.train(rows))).collect()]
+    assert clean == ['my password = "[secret]" here', 'a color = "sunflower" here', 'api_key: "[secret]"']
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>'</script></head><body><header>Site</header><nav><ul><li><a>Home</a></ul></nav>"
