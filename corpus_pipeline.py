@@ -16,9 +16,14 @@ from martlake.llm.tokens import tokenizer_path
 from martlake.session import checkpoint
 
 
+#: Least part of a text's n-grams that its language must contain; chance hits and stray foreign words stay below.
+LEAST_KNOWN = 0.1
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; a missing label is filled in."""
-    found = language.identify(docs, language.learn_filters(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    found = language.identify(docs, language.learn_filters(docs), known="_known")
+    found = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("_known") >= LEAST_KNOWN))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 

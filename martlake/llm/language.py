@@ -112,30 +112,34 @@ def learn_filters(
     return LanguageFilters.of({name: found.gram[found.lang == name].to_numpy(np.int64).view(np.uint64) for name in counts})
 
 
-def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text", known: str | None = None) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) for every whole text.
 
     ``und`` with score 0 for a null text or one without letters, and for every
     text if no language was learned.  If no language contains any n-gram of the
     text, or on a tie, the more common language is named.  The score is the
-    winner's part among all languages' parts.
+    winner's part among all languages' parts.  A column named by ``known`` gets
+    the part of the text's n-grams that the winner contains, near 0 for a text
+    in a language that was not learned.
     """
     docs = docs.withColumn(text, F.col(text).cast("string"))
-    added = [("lang_pred", "string"), ("score", "double")]
+    added = [("lang_pred", "string"), ("score", "double"), *([(known, "double")] if known else [])]
     names = np.array([*filters.languages, UNKNOWN], object)
 
     def work(batches):
         for batch in pieces(batches):
-            best, score = [], []
+            best, score, held = [], [], []
             for chunk in text_chunks([t or "" for t in column(batch, text).to_pylist()]):
                 total, share = filters.shares(chunk)
                 if share.shape[1]:
                     best.append(np.where(total > 0, share.argmax(axis=1), len(names) - 1))
                     score.append(np.where(total > 0, share.max(axis=1) / np.maximum(share.sum(axis=1), 1e-12), 0.0))
+                    held.append(share.max(axis=1))
                 else:
-                    best.append(np.zeros(len(chunk), np.int64)), score.append(np.zeros(len(chunk)))
+                    best.append(np.zeros(len(chunk), np.int64)), score.append(np.zeros(len(chunk))), held.append(np.zeros(len(chunk)))
             yield batch_with(batch, [
                 ("lang_pred", pa.array(names[np.concatenate(best)], pa.string())), ("score", pa.array(np.concatenate(score))),
+                *([(known, pa.array(np.concatenate(held)))] if known else []),
             ])
 
     return map_batches(docs, work, schema_with(docs, added))

@@ -9,6 +9,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martlake.llm import impact_search, language, licenses, ngram_join, page_text, personal_data, quality
 from martlake.llm.components import component_labels
 
@@ -111,6 +112,16 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify(odd, language.learn_filters(docs.where("false"))).collect()} == {"und"}
 
 
+def test_texts_in_unlearned_languages_are_left_out(spark):
+    draw = random.Random(8)
+    words = {lang: ["".join(draw.choices(letters, k=5)) for _ in range(60)] for lang, letters in (("aa", "aeinrst"), ("bb", "bdoklmu"))}
+    rows = [(i, " ".join(draw.choices(words[lang], k=30)), lang if i > 9 else None) for i in range(400) for lang in [("aa", "bb")[i % 2]]]
+    foreign = [(1000 + i, "".join(draw.choices("абвгдежзиклмнопрст ", k=20_000)), None) for i in range(20)]
+    docs = spark.createDataFrame([*rows, *foreign], "doc_id int, text string, lang string")
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {i: ("aa", "bb")[i % 2] for i in range(400)}
+
+
 def test_license_notices(spark):
     filler = " ".join(WORDS)
     texts = [f"{filler} {n} {filler}" for n in licenses.NOTICES.values()] + [filler, None, "", "MIT License"]
