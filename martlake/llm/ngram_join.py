@@ -7,6 +7,8 @@ hashes, so similar sets agree on whole parts and a hash of each part brings
 them together.  Passages and lines that many documents share do not, since the
 same part also holds n-grams of the documents' own.  Large sets get fewer
 parts, as long as a pair without a common part stays below a chance of 1e-10.
+In small sets the untouched parts can all be empty, so these are cut in several
+independent ways until the chance is as low.
 
 How they are compared.  The sets that met lie in a prefix tree in one global
 order, frequent n-grams first, so near copies share most of their path.  All
@@ -38,6 +40,10 @@ BLOCK_SHINGLES = 200_000
 SURE = 25.0  # expected common parts of a pair just at the similarity; none at all has the chance exp(-25)
 
 
+MISS = 1e-10  # highest chance that a similar pair of small sets has no part in common
+SMALL_SET = 400
+
+
 @lru_cache(4096)
 def parts_at(level: int, percent: int) -> int:
     """Number of parts for sets of the size level ``level``; 0 where only equal sets are similar enough."""
@@ -52,6 +58,28 @@ def parts_at(level: int, percent: int) -> int:
     return min(few, differences + 3)
 
 
+@lru_cache(4096)
+def cuts_at(level: int, percent: int) -> int:
+    """In how many independent ways sets of the size level ``level`` are cut into parts."""
+    t, count = percent / 100, parts_at(level, percent)
+    largest = math.floor(t**-level + 1e-9)
+    if not count or largest > SMALL_SET:
+        return 1
+    worst, touched = 0.0, np.arange(count + 1)
+    for both in range(math.floor((1 + t) * t ** (1 - level)), 2 * largest + 1):
+        differences = math.floor(both * (1 - t) / (1 + t) + 1e-9)
+        differences -= (both - differences) % 2
+        if differences > 0:
+            chance = np.zeros(count + 1)  # of so many parts touched by the differences
+            chance[0] = 1
+            for _ in range(differences):
+                more = chance[:-1] * (1 - touched[:-1] / count)
+                chance *= touched / count
+                chance[1:] += more
+            worst = max(worst, float((chance * (touched / count) ** ((both - differences) // 2)).sum()))
+    return max(1, math.ceil(math.log(MISS) / math.log(worst))) if worst else 1
+
+
 def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the non-empty parts of a set, for its own size level and the next.
 
@@ -63,9 +91,15 @@ def part_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     values, out = mix(shingles + np.uint64(1)), []
     for at in (level, level + 1):
         if count := parts_at(at, percent):
-            part = ((shingles >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-            first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            out.append(mix(np.add.reduceat(values, first) + part[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(at)))
+            for cut in range(cuts_at(at, percent)):
+                places, summed = shingles, values
+                if cut:
+                    places = mix(shingles ^ mix(np.array([cut], np.uint64)))
+                    order = np.argsort(places)
+                    places, summed = places[order], values[order]
+                part = ((places >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
+                first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+                out.append(mix(np.add.reduceat(summed, first) + part[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(at + (cut << 32))))
     return np.concatenate(out).view(np.int64) if out else np.zeros(0, np.int64)
 
 

@@ -53,6 +53,15 @@ def test_jaccard_groups_equal_all_pairs(spark):
     assert ngram_join.jaccard_groups(docs.where("false")).count() == 0
 
 
+def test_small_similar_sets_share_a_part():
+    numbers = np.random.default_rng(7)
+    for percent, small, large in ((80, 4, 5), (80, 8, 10), (80, 16, 20), (90, 9, 10)):
+        for _ in range(3000):
+            whole = np.unique(numbers.integers(0, 2**63, large).astype(np.uint64))
+            part = np.sort(numbers.permutation(whole)[:small])
+            assert len(np.intersect1d(ngram_join.part_keys(whole, percent), ngram_join.part_keys(part, percent)))
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f g"), (2, "a b c d e f g"), (2, "a b c d e f g"), (3, None), (4, "x y"), (4, "x y"), (None, "q r s")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
