@@ -25,6 +25,7 @@ GRAM = 4
 FILTER_BITS = 20  # 2**20 entries
 PROBES = 3
 UNKNOWN = "und"
+MOST_LANGUAGES = 1000  # their filters take 128 MB in every worker
 
 
 def gram_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -83,10 +84,14 @@ def learn_filters(
 
     About ``texts_per_language`` texts of each language are used, chosen by
     their hash.  An n-gram belongs to every language that uses it at least half
-    as often as the language that uses it most.
+    as often as the language that uses it most.  More than ``MOST_LANGUAGES``
+    different languages are an error, since none is left out silently.
     """
     rows = labelled.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")).dropna()
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(1000).collect()}
+    common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES + 1).collect()
+    if len(common) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} different values in the column {lang}")
+    counts = {r["lang"]: r["count"] for r in common}
     parts = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, texts_per_language / n))]) if counts else None
     if parts is None:
         return LanguageFilters.of({})

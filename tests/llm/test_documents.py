@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -121,6 +122,12 @@ def test_languages(spark):
     assert {r.lang_pred for r in language.identify(odd, language.learn_filters(docs.where("false"))).collect()} == {"und"}
 
 
+def test_too_many_languages_are_an_error(spark):
+    docs = spark.range(language.MOST_LANGUAGES + 1).select(F.col("id").cast("string").alias("lang"), F.lit("some words").alias("text"))
+    with pytest.raises(ValueError, match="different values"):
+        language.learn_filters(docs)
+
+
 def test_texts_in_unlearned_languages_are_left_out(spark):
     draw = random.Random(8)
     words = {lang: ["".join(draw.choices(letters, k=5)) for _ in range(60)] for lang, letters in (("aa", "aeinrst"), ("bb", "bdoklmu"))}
