@@ -11,7 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlake.llm import batches, bpe, impact_search, language, licenses, ngram_join, packing, page_text, personal_data, quality, token_files
+from martlake.llm import (
+    batches, bpe, filter_audit, impact_search, language, licenses, ngram_join, packing, page_text, personal_data, quality, repeated_passages,
+    token_files,
+)
 from martlake.llm.tokens import tokenizer_path
 from martlake.session import checkpoint_dir
 from martlake.sources.paths import join
@@ -101,3 +104,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License notices in every document, with their place."""
     return licenses.scan_licenses(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order, with the labelled documents lost."""
+    docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    verdicts = filter_audit.text_failures(docs).join(labels, "doc_id", "left")
+    steps = filter_audit.audit_orders(verdicts, list("ABCDE"), F.col("lang"), {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return steps.select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    )
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document, how many stand in passages of 20 words known from earlier text, and a digest of the others."""
+    left = repeated_passages.remove_repeats(table(spark, folder, "documents"), words=20)
+    removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
