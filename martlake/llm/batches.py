@@ -15,11 +15,19 @@ BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def map_batches(df: DataFrame, work, schema: str) -> DataFrame:
-    """``mapInArrow`` for rows with long texts: a thousand rows a batch, unless the session chose a number itself."""
+    """``mapInArrow`` for rows with long texts: a thousand rows a batch, unless the session chose a number itself.
+
+    Applied directly to a result of its own, it runs both functions in one
+    Python worker; Spark would start, and keep, one worker a core for each.
+    """
     conf = df.sparkSession.conf
     if conf.get(BATCH_ROWS) == "10000":
         conf.set(BATCH_ROWS, "1000")
-    return df.mapInArrow(work, schema)
+    source, before = vars(df).get("_mapped_from", (df, None))
+    whole = work if before is None else lambda batches: work(before(batches))
+    mapped = source.mapInArrow(whole, schema)
+    vars(mapped)["_mapped_from"] = (source, whole)
+    return mapped
 
 
 def schema_with(df: DataFrame, added: list[tuple[str, str]], keep: list[str] | None = None) -> str:
@@ -63,7 +71,7 @@ def int_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def with_checksum(df: DataFrame, ids: str = "ids", name: str = "ids_crc32") -> DataFrame:
     """Replace the list column ``ids`` by the unsigned CRC-32 of its little-endian unsigned 32-bit integers."""
-    df = df.select(*[c for c in df.columns if c != name])
+    df = df.drop(name) if name in df.columns else df
 
     def work(batches):
         for batch in batches:

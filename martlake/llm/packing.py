@@ -127,7 +127,7 @@ def pack(df: DataFrame, capacity: int = 1024, length: str = "length") -> DataFra
     a length above ``capacity`` is an error.
     """
     columns = [c for c in df.columns if c not in dict(PLACE)]
-    df = df.select(*columns)
+    df = df if columns == df.columns else df.select(*columns)
 
     def number(batches):
         task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)

@@ -118,3 +118,13 @@ def test_empty_tables(spark):
     token_files.write_token_files(none, path, tokenizer_path())
     assert token_files.read_token_files(spark, path).count() == 0
     assert bpe.round_trip_digests(none, tokenizer_path()).count() == 0
+
+
+def test_two_arrow_steps_share_one_worker(spark):
+    """Steps applied directly to each other are one step of the plan, with the same rows."""
+    docs = spark.createDataFrame([(1, "one two"), (2, None)], "doc_id bigint, text string")
+    sums = batches.with_checksum(packing.token_pieces(docs, tokenizer_path()))
+    plan = sums._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    again = batches.with_checksum(packing.token_pieces(docs, tokenizer_path()).select("*"))
+    assert sorted(map(tuple, sums.collect())) == sorted(map(tuple, again.collect()))
