@@ -28,3 +28,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 def join(base: str, *parts: str) -> str:
     """``base/part/...`` for local paths and URIs alike."""
     return "/".join([base.rstrip("/"), *[part.strip("/") for part in parts]])
+
+
+def newest_number(spark: SparkSession, folder: str, prefix: str) -> int | None:
+    """The greatest number ``n`` of the entries ``<prefix><n>`` in ``folder``; None without any."""
+    if not exists(spark, folder):
+        return None
+    fs, p = _fs_path(spark, folder)
+    names = [str(entry.getPath().getName()) for entry in fs.listStatus(p)]
+    return max((int(n[len(prefix) :]) for n in names if n.startswith(prefix)), default=None)

@@ -92,11 +92,8 @@ CASES = {
     "source_activity_stream": (streams.source_activity_stream, stream_sql.SOURCE_ACTIVITY_STREAM_SQL),
 }
 
-# These streams count each movement id once through whichever copy they meet
-# first.  In the odd tables one id can carry copies with different content, so
-# they are checked where copies agree; the source activity stream counts the
-# first received copy and is checked on the odd tables above.
 MOVEMENT_STREAMS = {
+    "stock_balance_by_day": (streams.stock_balance_by_day, stream_sql.STOCK_BALANCE_BY_DAY_SQL),
     "stock_balance_stream": (streams.stock_balance_stream, stream_sql.STOCK_BALANCE_STREAM_SQL),
     "movement_windows_stream": (streams.movement_windows_stream, stream_sql.MOVEMENT_WINDOWS_STREAM_SQL),
     "low_stock_alerts_stream": (streams.low_stock_alerts_stream, stream_sql.LOW_STOCK_ALERTS_STREAM_SQL),
@@ -117,7 +114,7 @@ def test_order_versions_match_sql(spark):
 
 
 @pytest.mark.parametrize("name", sorted(MOVEMENT_STREAMS))
-@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_movement_stream_matches_sql(spark, name, folder):
     root = os.path.join(data_root(), folder)
     job, sql = MOVEMENT_STREAMS[name]

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+from martlake.jobs import streams as stream_jobs
 from martlake.operators.reports import daily_revenue
 from martlake.operators.stock import is_low
 from martlake.plans.clean import current_orders
@@ -177,3 +178,71 @@ def test_alerts_skip_products_low_at_opening_and_follow_event_order(spark):
         seen.append([tuple(r) for r in stock_stream.published_alerts(spark, out).collect()])
     later, earlier = T0 + dt.timedelta(minutes=60), T0 + dt.timedelta(minutes=30)
     assert seen == [[("P1", later, 1, 40)], [("P1", earlier, 4, 45)]]
+
+
+def _folders(path):
+    """Every published file under ``path`` with its rows, by folder."""
+    return sorted(os.path.relpath(d, path) for d, _, files in os.walk(path) if "_SUCCESS" in files)
+
+
+def test_balances_by_day_continue_a_run_and_read_no_movements(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stock-days-")
+    run = os.path.join(root, "run")
+    _write_files(spark, root, "stock_levels", [[("P1", 100, 40, None), ("P2", 100, 80, 3)]])
+    day = 24 * 60
+    # Made-up movements: P9 is not in stock, and a sale of the first day arrives on the third.
+    _write_files(spark, root, "stock_movements", [[_move(1, 0, "P1", 30), _move(2, day, "P1", -50), _move(3, day, "P9", 4)]])
+    first = stream_jobs.stock_balance_by_day(spark, root, "2024-03-01", "2024-03-02", run=run)
+    d1, d2, d3, d4 = (dt.date(2024, 3, n) for n in (1, 2, 3, 4))
+    known = {(d1, "P1", 70, False), (d1, "P2", 80, False), (d2, "P1", 20, True), (d2, "P2", 80, False), (d2, "P9", 4, False)}
+    assert set(map(tuple, first.collect())) == known
+    _write_files(spark, root, "stock_movements", [[_move(4, 5, "P2", -70, 2 * day), _move(1, 0, "P1", 30, 2 * day)]])
+    later = stream_jobs.stock_balance_by_day(spark, root, "2024-03-02", "2024-03-04", run=run)
+    want = {r for r in known if r[0] == d2}
+    want |= {(d, p, n, low) for d in (d3, d4) for p, n, low in (("P1", 20, True), ("P2", 10, True), ("P9", 4, False))}
+    assert set(map(tuple, later.collect())) == want
+    out = stock_stream.outputs(run)[0]
+    monkeypatch.setattr(stock_stream, "published_changes", None)
+    again = stock_stream.published_balance_by_day(spark, out, "2024-03-01", "2024-03-04")
+    assert {r for r in map(tuple, again.collect()) if r[0] >= d2} == want
+    assert not any("changes" in f for f in again.inputFiles())
+
+
+def test_a_repeated_batch_replaces_its_own_results(spark):
+    root = tempfile.mkdtemp(prefix="stock-replay-")
+    out, cp = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    opening = spark.createDataFrame([("P1", 100, 60, None)], SCHEMAS["stock_levels"])
+    # Made-up movements: the second file holds a copy of movement 1 that was received earlier and says something else.
+    files = [[_move(1, 60, "P1", -20, 30), _move(2, 61, "P1", 5)], [_move(1, 60, "P1", -30, 10), _move(3, 90, "P1", -1)]]
+    for rows in files:
+        _write_files(spark, root, "stock_movements", [rows])
+        _run(stock_stream.start_with_opening(opening, read_stream(spark, root, "stock_movements", 1), out, cp))
+    reports = (stock_stream.published_balance, stock_stream.published_activity, stock_stream.published_windows, stock_stream.published_alerts)
+    before = [sorted(map(tuple, report(spark, out).collect())) for report in reports]
+    assert before[0] == [("P1", 34, 100, True)]
+    assert [r[2:] for r in before[3]] == [(1, 30)]
+    folders = _folders(out)
+    os.remove(os.path.join(cp, "commits", "1"))  # as if the run had stopped before the last batch was recorded
+    crc = os.path.join(cp, "commits", ".1.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    _run(stock_stream.start_with_opening(opening, read_stream(spark, root, "stock_movements", 1), out, cp))
+    assert _folders(out) == folders
+    assert [sorted(map(tuple, report(spark, out).collect())) for report in reports] == before
+
+
+def test_alerts_are_published_once_corrected_and_withdrawn(spark):
+    root = tempfile.mkdtemp(prefix="alert-log-")
+    out, cp = os.path.join(root, "out"), os.path.join(root, "checkpoint")
+    opening = spark.createDataFrame([("P1", 100, 60, None)], SCHEMAS["stock_levels"])
+    # Made-up movements: a sale, one of a later hour, an earlier one, and a delivery before all of them.
+    files = [[_move(1, 200, "P1", -20)], [_move(2, 300, "P1", -1)], [_move(3, 100, "P1", -15, 900)], [_move(4, 50, "P1", 90, 999)]]
+    told = []
+    for rows in files:
+        _write_files(spark, root, "stock_movements", [rows])
+        _run(stock_stream.start_with_opening(opening, read_stream(spark, root, "stock_movements", 1), out, cp))
+        log = spark.read.parquet(os.path.join(out, "alerts")).orderBy("batch_id").collect()
+        told.append([(r.batch_id, r.movement_id, r.on_hand) for r in log])
+    assert told[1] == told[0] == [(0, 1, 40)]
+    assert told[3] == [(0, 1, 40), (2, 3, 45), (3, None, None)]
+    assert stock_stream.published_alerts(spark, out).count() == 0
