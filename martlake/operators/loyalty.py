@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from martlake.functions.labels import (
 )
 from martlake.functions.text import collapse_spaces, nfc
 from martlake.functions.sqltext import CUR_ORDERS, band_sql, rank_sql, tier_sql
+from martlake.session import checkpoint
 
 
 def spend_by_customer(
@@ -441,6 +443,40 @@ def manage_accounts(
     return new_shoppers, new_cards, unknown.unionByName(duplicate)
 
 
+@dataclass
+class MonthStart:
+    """Outputs of one month start: whole tables, the vouchers issued, refused requests, and a row per card."""
+
+    shoppers: DataFrame
+    cards: DataFrame
+    vouchers: DataFrame
+    rejected: DataFrame
+    report: DataFrame
+
+
+def month_start(
+    shoppers: DataFrame, cards: DataFrame, orders: DataFrame, vouchers: DataFrame, requests: DataFrame,
+    as_of: str | dt.date = "2024-12-01", birth_month: int = 12,
+) -> MonthStart:
+    """Open the requested accounts, re-tier every card, then issue birthday vouchers by the new tiers.
+
+    Each step works on the result of the one before, so a newcomer gets a tier
+    and, if born in ``birth_month``, a voucher.  ``requests`` are those of
+    ``manage_accounts``.  The report has a row per card: ``customer_id``,
+    ``is_new`` (opened now), ``spend``, ``tier`` and ``voucher_amount`` (issued
+    now, else null).  Applied to its own results it opens and issues nothing.
+    """
+    before = cards.select("customer_id").distinct().withColumn("_held", F.lit(True))
+    shoppers, opened, rejected = manage_accounts(shoppers, cards, requests)
+    tiered = checkpoint(retier_all(opened, orders, as_of))
+    issued = checkpoint(issue_birthday_vouchers(shoppers, tiered, vouchers, birth_month, as_of))
+    amounts = issued.select("customer_id", F.col("amount").alias("voucher_amount"))
+    report = tiered.join(before, "customer_id", "left").join(amounts, "customer_id", "left").select(
+        "customer_id", F.col("_held").isNull().alias("is_new"), "spend", "tier", "voucher_amount"
+    )
+    return MonthStart(shoppers, tiered.drop("spend"), issued, rejected, report)
+
+
 def shoppers_with_cards(shoppers: DataFrame, cards: DataFrame) -> DataFrame:
     """customer_id, name, has_card for every shopper."""
     card_ids = cards.select("customer_id").distinct().withColumn("has_card", F.lit(True))

@@ -71,3 +71,29 @@ def write_set(tables: dict[str, DataFrame], root: str, partition_by: dict[str, l
     done = spark.createDataFrame([(number, folder)], "number bigint, folder string").coalesce(1)
     done.write.mode("append").parquet(table_path(root, "sets"))
     return join(root, folder)
+
+
+def complete_sets(spark: SparkSession, root: str) -> list[str]:
+    """Folders of all complete sets under ``root``, oldest first."""
+    record = table_path(root, "sets")
+    if not exists(spark, record):
+        return []
+    rows = spark.read.schema("number bigint, folder string").parquet(record).orderBy("number", "folder").collect()
+    return [join(root, r["folder"]) for r in rows]
+
+
+def read_newest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` as the newest set that holds it has it; for tables that each run writes whole."""
+    for folder in reversed(complete_sets(spark, root)):
+        if exists(spark, table_path(folder, name)):
+            return spark.read.parquet(table_path(folder, name))
+    raise FileNotFoundError(f"no complete set under {root} holds {name}")
+
+
+def read_all_parts(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The rows of table ``name`` in all complete sets; for tables to which runs only add."""
+    parts = [table_path(folder, name) for folder in complete_sets(spark, root)]
+    parts = [p for p in parts if exists(spark, p)]
+    if not parts:
+        raise FileNotFoundError(f"no complete set under {root} holds {name}")
+    return spark.read.parquet(*parts)
