@@ -13,6 +13,11 @@ def _orders_lines(t: Tables) -> tuple[DataFrame, DataFrame]:
     return current_orders(t.store_orders), clean_lines(t.order_lines, t.store_orders, t.products)
 
 
+def _sold(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Clean orders, and raw lines that sell something; product sales look products up after summing."""
+    return current_orders(t.store_orders), t.order_lines.where("qty > 0")
+
+
 def daily_revenue(spark: SparkSession, root: str, day=None) -> DataFrame:
     return ops.daily_revenue(current_orders(Tables(spark, root).store_orders), day)
 
@@ -24,17 +29,23 @@ def sales_by_segment(spark: SparkSession, root: str) -> DataFrame:
 
 def product_sales_by_product(spark: SparkSession, root: str, start="2024-01-01", end="2024-12-31") -> DataFrame:
     t = Tables(spark, root)
-    return ops.product_sales(*_orders_lines(t), t.products, None, start, end, "product_id")
+    return ops.product_sales(*_sold(t), t.products, None, start, end, "product_id")
 
 
 def product_sales_by_category(spark: SparkSession, root: str, start="2024-01-01", end="2024-12-31") -> DataFrame:
     t = Tables(spark, root)
-    return ops.product_sales(*_orders_lines(t), t.products, t.product_categories, start, end, "category_id")
+    return ops.product_sales(*_sold(t), t.products, t.product_categories, start, end, "category_id")
 
 
 def product_sales_by_manufacturer(spark: SparkSession, root: str, start="2024-01-01", end="2024-12-31") -> DataFrame:
     t = Tables(spark, root)
-    return ops.product_sales(*_orders_lines(t), t.products, None, start, end, "manufacturer")
+    return ops.product_sales(*_sold(t), t.products, None, start, end, "manufacturer")
+
+
+def product_abc_classes(spark: SparkSession, root: str, start="2024-01-01", end="2024-12-31") -> DataFrame:
+    """Products in classes A, B and C by revenue, to decide on shelf space and stock control."""
+    t = Tables(spark, root)
+    return ops.product_abc_classes(*_sold(t), t.products, start, end)
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +59,7 @@ def category_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     t = Tables(spark, root)
-    return ops.top_products_per_category(*_orders_lines(t), t.products, k)
+    return ops.top_products_per_category(*_sold(t), t.products, k)
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:

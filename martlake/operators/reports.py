@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martlake.functions.dates import as_date, month_start
 from martlake.functions.sqltext import CLEAN_LINES, CUR_ORDERS
 from martlake.plans.keys import left_join_nullable
+from martlake.plans.prefix import ranked_totals
 
 
 
@@ -96,10 +97,14 @@ def product_sales(
     start="2024-01-01", end="2024-12-31", by: str = "product_id",
 ) -> DataFrame:
     """Units and list-price revenue of non-returned orders in [start, end], by product,
-    category_id or manufacturer."""
-    priced = sold_lines(orders, lines, start, end).join(
-        products.select("product_id", "list_price", "category_id", "manufacturer"), "product_id", "inner"
-    )
+    category_id or manufacturer.
+
+    ``lines`` may be raw lines with a positive quantity.  They are summed per
+    product before products are looked up, so a best seller's lines never meet
+    in one task.
+    """
+    units = sold_lines(orders, lines, start, end).groupBy("product_id").agg(F.sum(F.col("qty").cast("bigint")).alias("qty"))
+    priced = units.join(products.select("product_id", "list_price", "category_id", "manufacturer"), "product_id", "inner")
     out = priced.groupBy(by).agg(
         F.sum("qty").cast("bigint").alias("units"),
         F.sum(F.col("qty") * _price()).cast("bigint").alias("revenue"),
@@ -110,6 +115,27 @@ def product_sales(
     return out
 
 
+def product_abc_classes(
+    orders: DataFrame, lines: DataFrame, products: DataFrame, start="2024-01-01", end="2024-12-31", a_percent: int = 80, b_percent: int = 95
+) -> DataFrame:
+    """Products by revenue, best first, in class A, B or C by the share of all revenue that better-ranked ones have.
+
+    Class A while that share is below ``a_percent``, B below ``b_percent``, else
+    C; products without revenue are C.  Equal revenues are ranked by product_id.
+    ``cum_share`` includes the product itself and is null without any revenue.
+    The order over all products is kept in ranges with an offset each, so no
+    task holds all of them.
+    """
+    sales = product_sales(orders, lines, products, None, start, end).select("product_id", "revenue")
+    earned = products.select("product_id").join(sales, "product_id", "left").na.fill(0, ["revenue"])
+    ranked, total = ranked_totals(earned, [F.col("revenue").desc(), F.col("product_id")], "revenue")
+    better = F.col("before").cast("decimal(38,0)") * 100
+    below = lambda percent: better < F.lit(total).cast("decimal(38,0)") * percent
+    label = F.when(F.col("revenue") <= 0, "C").when(below(a_percent), "A").when(below(b_percent), "B").otherwise("C")
+    share = F.when(F.lit(total) != 0, (F.col("before") + F.col("revenue")).cast("double") / F.lit(total).cast("double"))
+    return ranked.select("product_id", "revenue", "rank", share.alias("cum_share"), label.alias("class"))
+
+
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Per month and channel: SUCCESS orders and revenue, RETURNED value, other orders."""
     amount = F.coalesce(F.col("total"), F.lit(0))
@@ -352,6 +378,18 @@ SELECT product_id, CAST(sum(qty) AS BIGINT) AS units, CAST(sum(qty * coalesce(li
 FROM s GROUP BY product_id
 """
 
+PRODUCT_ABC_CLASSES_SQL = f"""
+{CUR}, s AS ({_SOLD_2024}),
+r AS (SELECT p.product_id, CAST(coalesce(sum(s.qty * coalesce(s.list_price, 0)), 0) AS BIGINT) AS revenue
+      FROM products p LEFT JOIN s USING (product_id) GROUP BY p.product_id),
+c AS (SELECT *, row_number() OVER o AS rank, sum(revenue) OVER (o ROWS UNBOUNDED PRECEDING) AS upto, sum(revenue) OVER () AS total
+      FROM r WINDOW o AS (ORDER BY revenue DESC, product_id))
+SELECT product_id, revenue, rank, CAST(upto AS DOUBLE) / nullif(CAST(total AS DOUBLE), 0) AS cum_share,
+       CASE WHEN revenue <= 0 THEN 'C' WHEN (upto - revenue) * 100 < total * 80 THEN 'A'
+            WHEN (upto - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM c
+"""
+
 PRODUCT_SALES_BY_CATEGORY_SQL = f"""
 {CUR}, s AS ({_SOLD_2024})
 SELECT s.category_id, trim(c.category_name) AS category_name, CAST(sum(qty) AS BIGINT) AS units,

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlake.session import checkpoint
+
 
 def sum_before(
     df: DataFrame, keys: list[str], order: list[str | Column], value: str, bucket: Column, name: str = "_before"
@@ -41,3 +43,37 @@ def sum_before(
         .withColumn(name, (F.col("_offset") + F.col("_inner")).cast("bigint"))
         .drop("_bucket", "_offset", "_inner")
     )
+
+
+def ranked_totals(df: DataFrame, order: list[Column], value: str) -> tuple[DataFrame, int]:
+    """``df`` with ``rank`` (from 1) and ``before`` (``value`` summed over better ranks) in one global order, and the total.
+
+    Rows are dealt to ranges of the order.  Ranks and sums run inside each range
+    and are moved up by what the ranges before it hold; only one row per range
+    comes to the driver.
+    """
+    placed = checkpoint(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    rows, total, moved = 0, 0, []
+    for r in placed.groupBy("_range").agg(F.count("*").alias("n"), F.sum(value).alias("v")).orderBy("_range").collect():
+        moved.append((r["_range"], rows, total))
+        rows, total = rows + r["n"], total + (r["v"] or 0)
+    offsets = df.sparkSession.createDataFrame(moved, "_range int, _rows bigint, _total bigint")
+    along = Window.partitionBy("_range").orderBy(*order)
+    ranked = placed.withColumn("rank", F.row_number().over(along)).withColumn(
+        "before", F.coalesce(F.sum(value).over(along.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    return ranked.join(offsets, "_range").select(
+        *df.columns, (F.col("rank") + F.col("_rows")).alias("rank"), (F.col("before") + F.col("_total")).cast("bigint").alias("before")
+    ), total
+
+
+def sums_until(daily: DataFrame, points: DataFrame, key: str, day: str, value: str) -> DataFrame:
+    """``points`` (``key``, ``day``) with ``so_far``, the sum of ``value`` in ``daily`` up to and including that day.
+
+    The points are sorted in among the days of their key, so a period of any
+    length costs two of them and no join over ranges of dates.
+    """
+    marks = points.select(key, day).distinct().select(key, day, F.lit(0).cast("bigint").alias(value), F.lit(True).alias("_asked"))
+    timeline = daily.select(key, day, F.col(value).cast("bigint").alias(value), F.lit(False).alias("_asked")).unionByName(marks)
+    so_far = F.sum(value).over(Window.partitionBy(key).orderBy(day))
+    return timeline.withColumn("so_far", so_far).where("_asked").select(key, day, "so_far")

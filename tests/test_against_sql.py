@@ -68,6 +68,8 @@ CASES = {
     "product_sales_by_manufacturer": (
         reports.product_sales_by_manufacturer, reports_sql.PRODUCT_SALES_BY_MANUFACTURER_SQL
     ),
+    "product_abc_classes": (reports.product_abc_classes, reports_sql.PRODUCT_ABC_CLASSES_SQL),
+    "promotion_uplift": (promotions.promotion_uplift, promotions_sql.PROMOTION_UPLIFT_SQL),
     "monthly_revenue": (reports.monthly_revenue, reports_sql.MONTHLY_REVENUE_SQL),
     "category_revenue_rollup": (reports.category_revenue_rollup, reports_sql.CATEGORY_REVENUE_ROLLUP_SQL),
     "top_products_per_category": (reports.top_products_per_category, reports_sql.TOP_PRODUCTS_PER_CATEGORY_SQL),

@@ -33,9 +33,9 @@ JOBS = {
     **{n: getattr(promotions, n) for n in [
         "active_promotions", "flash_sale_lines", "combo_sale_lines", "member_sale_lines", "price_orders",
         "promotion_usage", "promotion_discount_by_kind", "price_orders_with_fallback", "promotion_overlaps",
-        "invalid_promotions", "promotion_calendar"]},
+        "invalid_promotions", "promotion_calendar", "promotion_uplift"]},
     **{n: getattr(reports, n) for n in [
-        "daily_revenue", "sales_by_segment", "product_sales_by_product", "product_sales_by_category",
+        "product_abc_classes", "daily_revenue", "sales_by_segment", "product_sales_by_product", "product_sales_by_category",
         "product_sales_by_manufacturer", "monthly_revenue", "category_revenue_rollup", "top_products_per_category",
         "payment_mix", "delivery_backlog", "return_rate_by_product", "returned_quantities", "cohort_retention",
         "basket_pair_counts", "approx_distinct_buyers", "approx_order_value_quantiles", "approx_heavy_hitters"]},
@@ -44,7 +44,7 @@ JOBS = {
         "stock_projection", "stock_history", "late_movements_report", "duplicate_movements",
         "serial_stock_allocation", "forecast_product_demand"]},
     **{n: getattr(streams, n) for n in [
-        "stock_balance_stream", "movement_windows_stream", "source_activity_stream", "low_stock_alerts_stream",
+        "stock_balance_stream", "stock_balance_by_day", "movement_windows_stream", "source_activity_stream", "low_stock_alerts_stream",
         "order_revenue_stream"]},
 }
 
@@ -98,3 +98,26 @@ def test_best_seller_is_summed_before_it_is_shuffled(spark, name):
                 assert "Aggregate" in below, f"{name} gathers raw rows by product"
     if name != "stock_history":
         assert all("GreaterThan(qty,0)" in line for line in plan if "order_lines.parquet" in line)
+
+
+@pytest.mark.parametrize("name", ["product_sales_by_product", "product_sales_by_category", "top_products_per_category"])
+def test_sales_are_summed_per_product_before_any_shuffle_by_product(spark, name):
+    """With tables too large to broadcast, order lines reach a shuffle by product only as one sum per product and task."""
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    try:
+        for key in keys:
+            spark.conf.set(key, "-1")
+        plan = getattr(reports, name)(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    shuffles = 0
+    for i, line in enumerate(plan):
+        if "hashpartitioning(" in line and "product_id#" in line.split("hashpartitioning(")[1]:
+            end = next((j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan))
+            if "order_lines.parquet" in "\n".join(plan[i:end]):
+                shuffles += 1
+                assert "keys=[product_id#" in plan[i + 1] and "partial_sum" in plan[i + 1], plan[i + 1]
+                assert plan[i + 1].split("keys=[")[1].split("]")[0].count("#") == 1
+    assert shuffles
