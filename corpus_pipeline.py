@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martlake.llm import language, ngram_join, packing, personal_data, quality
 from martlake.llm.jobs import table
-from martlake.llm.tokens import tokenizer_path
+from martlake.llm.tokens import freeing_encoder, tokenizer_path
 from martlake.session import checkpoint
 
 
@@ -47,7 +47,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def training_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document, placed into sequences of 1024 tokens."""
-    return packing.pack(packing.token_pieces(docs.select("doc_id", "text"), tokenizer_path()))
+    return packing.pack(freeing_encoder(packing.token_pieces(docs.select("doc_id", "text"), tokenizer_path())))
 
 
 STAGES = [

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import json
 import os
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from martlake.llm.batches import map_batches, schema_with
 from martlake.llm.pretokens import PretokenEncoder, text_chunks
 
 
@@ -71,3 +75,19 @@ def library_encoder(path: str):
     token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
     token_bytes[list(vocabulary.values())] = [len(t) for t in vocabulary]  # byte-level tokens are written with one character a byte
     return PretokenEncoder(flat_words, {t["content"]: t["id"] for t in added})
+
+
+def freeing_encoder(df: DataFrame) -> DataFrame:
+    """``df``, whose rows the encoder made, with the encoder's memory freed at the end of each task.
+
+    Spark keeps its Python workers, and each would hold the tokenizer and all
+    pre-tokens it has met through every later stage.
+    """
+
+    def work(batches):
+        yield from batches
+        library_encoder.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+    return map_batches(df, work, schema_with(df, []))
