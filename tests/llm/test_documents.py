@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -228,6 +229,40 @@ def test_the_article_is_whole():
     assert page_text.main_text(f"<div><h1>Head</h1><div>{long}</div><div><p>{line}</p></div></div>") == f"Head\n\n{text}\n\n{line}"
 
 
+LINE = "A paragraph, with signs, that is long enough to count as text."
+MENU = "<ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li><li><a href=/c>Contact us, now</a></li></ul>"
+STORY = "".join(f"<p>{LINE}</p>" for _ in range(6))
+TOLD = "\n\n".join([LINE] * 6)
+
+# Made-up pages with the layouts on which menus, notices and other stories are easily taken for the article.
+LAYOUTS = {
+    "the whole page in a form": (f"<form id=f>{MENU}<div><h1>Head</h1>{STORY}</div></form>", f"Head\n\n{TOLD}"),
+    "a form inside the article": (f"<article><h1>Head</h1>{STORY}<form><p>Your mail, please.</p></form></article>", f"Head\n\n{TOLD}"),
+    "the name of the site as a heading": (f"<div><h1>Daily</h1></div>{MENU}<div><h2>Head</h2>{STORY}</div>", f"Head\n\n{TOLD}"),
+    "a title above the text": (f"{MENU}<h1>Head</h1><div>{STORY}</div>", f"Head\n\n{TOLD}"),
+    "a legal notice in a second block": (f"{MENU}<div><h1>Head</h1>{STORY}</div><div><p>All rights reserved, by us, for ever, and so on.</p></div>", f"Head\n\n{TOLD}"),
+    "teasers beside the article": (f"<main><article><h1>Head</h1>{STORY}</article><div><p>Also, read this, today, {LINE}</p></div></main>", f"Head\n\n{TOLD}"),
+    "other stories": (f"<main><article><h1>Head</h1>{STORY}</article><article><h2>Other</h2><p>{LINE}</p></article></main>", f"Head\n\n{TOLD}"),
+    "a teaser as the only article": (f"<main><h1>Head</h1>{STORY}<article><p><a href=/x>Also, read this, today.</a></p></article></main>", f"Head\n\n{TOLD}"),
+    "text outside the main part": (f"<main><h1>Head</h1>{STORY}</main><div><p>We, the makers, are here.</p></div>", f"Head\n\n{TOLD}"),
+    "a menu in the main part": (f"<main>{MENU}<h1>Head</h1>{STORY}</main>", f"Head\n\n{TOLD}"),
+    "stray quotes in tags": (f"<div class=a\"><h1 title='it's'>Head</h1><p \">{LINE}</p>{STORY}</div>", f"Head\n\n{LINE}\n\n{TOLD}"),
+}
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_only_the_article_is_returned(name):
+    page, text = LAYOUTS[name]
+    assert page_text.main_text(f"<html><body>{page}</body></html>") == text
+
+
+@pytest.mark.parametrize("piece", ["<b", "<b>", "<b ='", '<a href="', "<!--", "<div>x", "<p a=>", "</p"])
+def test_broken_pages_take_no_longer(piece):
+    start = time.process_time()
+    page_text.main_text(piece * (100_000 // len(piece)))
+    assert time.process_time() - start < 5
+
+
 def test_search_equals_brute_force(spark):
     random_state = np.random.default_rng(4)
     vectors = random_state.integers(-20, 20, (700, 12))
