@@ -251,9 +251,9 @@ def main_text(html: str) -> str:
             held.update(dict.fromkeys(b.elements, w))
         around = max(n for n, w in held.items() if w >= 0.8 * total)  # the innermost: elements are numbered as they open
         chain, tags = next((b.elements, b.path.split("/")) for b in found if around in b.elements)
+        listed = [set(b.elements) for b, m in zip(found, menu, strict=True) if m]
         for at in range(chain.index(around), 0, -1):
-            outside = [m for b, m in zip(found, menu, strict=True) if chain[at - 1] in b.elements and around not in b.elements]
-            if any(outside) or tags[at] in ("article", "main"):
+            if tags[at] in ("article", "main") or any(chain[at - 1] in e and around not in e for e in listed):
                 break
             around = chain[at - 1]
         inside = [around in b.elements for b in found]
