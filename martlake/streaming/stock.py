@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from martlake.functions.dates import as_date, utc_date
 from martlake.operators.stock import is_low
 from martlake.sources import paths
-from martlake.streaming.changes import counting, published_changes, start_changes
+from martlake.streaming.changes import counting_rows, start_changes
 from martlake.streaming.common import latest_per_key, publish, read_published
 
 COPY = ["received_at", "ts", "product_id", "delta", "source"]
@@ -80,7 +80,7 @@ def start_with_opening(
 
 def published_movements(spark: SparkSession, out: str) -> DataFrame:
     """Every movement once, as its first received copy; for inspection, as no report needs it."""
-    return counting(published_changes(spark, out, MOVEMENT).drop("batch_id"))
+    return counting_rows(spark, out, "movement_id", MOVEMENT)
 
 
 def _summarise(out: str, name: str, changes: DataFrame, number: int) -> None:
@@ -174,9 +174,8 @@ def _running(moves: DataFrame) -> DataFrame:
 def _moves_in(spark: SparkSession, out: str, number: int, hours: DataFrame) -> DataFrame:
     """The counting movements of the given hours (``product_id``, ``hour`` and any others) up to batch ``number``."""
     span = hours.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).first()
-    known = published_changes(spark, out, MOVEMENT).where((F.col("batch_id") <= number) & (F.col("ts") >= span.a) & (F.col("ts") < span.b + dt.timedelta(hours=1)))
-    known = known.select("movement_id", "ts", "product_id", "delta", "sign", _hour().alias("hour")).join(hours, ["product_id", "hour"], "left_semi")
-    return counting(known)
+    moves = counting_rows(spark, out, "movement_id", MOVEMENT, number).where((F.col("ts") >= span.a) & (F.col("ts") < span.b + dt.timedelta(hours=1)))
+    return moves.select("movement_id", "ts", "product_id", "delta", _hour().alias("hour")).join(hours, ["product_id", "hour"], "left_semi")
 
 
 def _advance_alerts(out: str, threshold_pct: int, changes: DataFrame, number: int) -> None:

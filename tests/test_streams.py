@@ -202,10 +202,10 @@ def test_balances_by_day_continue_a_run_and_read_no_movements(spark, monkeypatch
     want |= {(d, p, n, low) for d in (d3, d4) for p, n, low in (("P1", 20, True), ("P2", 10, True), ("P9", 4, False))}
     assert set(map(tuple, later.collect())) == want
     out = stock_stream.outputs(run)[0]
-    monkeypatch.setattr(stock_stream, "published_changes", None)
+    monkeypatch.setattr(stock_stream, "counting_rows", None)
     again = stock_stream.published_balance_by_day(spark, out, "2024-03-01", "2024-03-04")
     assert {r for r in map(tuple, again.collect()) if r[0] >= d2} == want
-    assert not any("changes" in f for f in again.inputFiles())
+    assert not any("/came/" in f for f in again.inputFiles())
 
 
 def test_a_repeated_batch_replaces_its_own_results(spark):
