@@ -254,13 +254,6 @@ def tier_distribution(cards: DataFrame, orders: DataFrame, as_of: str | dt.date
     )
 
 
-def _tiers_at(cards: DataFrame, orders: DataFrame, as_of, name: str, spend_name: str | None = None) -> DataFrame:
-    cols = ["customer_id", F.col("tier").alias(name)]
-    if spend_name:
-        cols.append(F.col("spend").alias(spend_name))
-    return retier_all(cards, orders, as_of).select(*cols)
-
-
 def tier_migration(
     cards: DataFrame, orders: DataFrame, from_as_of="2024-11-01", to_as_of="2024-12-01"
 ) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlake.functions.sqltext import channel_sql, payment_sql, ship_sql, status_sql
+from martlake.operators.stock import unique_movements
 from martlake.plans.keys import left_join_nullable
 from martlake.session import checkpoint
 
@@ -292,12 +293,9 @@ def decrement_stock(stock: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
 
 
 def sale_requests(movements: DataFrame) -> DataFrame:
-    """Stock decrements from the movement feed: one per distinct sale movement (delta < 0)."""
-    return (
-        movements.where(F.col("delta") < 0)
-        .dropDuplicates(["movement_id"])
-        .select("movement_id", "product_id", (-F.col("delta")).cast("bigint").alias("qty"))
-    )
+    """Stock decrements from the movement feed: one per distinct sale movement (delta < 0), its first received copy."""
+    sales = unique_movements(movements.where(F.col("delta") < 0))
+    return sales.select("movement_id", "product_id", (-F.col("delta")).cast("bigint").alias("qty"))
 
 
 def repeat_request_conflicts(requests: DataFrame) -> DataFrame:

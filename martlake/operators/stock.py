@@ -120,11 +120,11 @@ def stock_projection(
 
 
 def unique_movements(movements: DataFrame) -> DataFrame:
-    """One row per movement_id: the first received copy.
+    """One row per movement_id: the first received copy (ties: lowest ts, product, delta, source).
 
     ``row_number() == 1`` lets Spark drop later copies map-side before the shuffle.
     """
-    w = Window.partitionBy("movement_id").orderBy("received_at")
+    w = Window.partitionBy("movement_id").orderBy("received_at", "ts", "product_id", "delta", "source")
     return movements.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -271,7 +271,7 @@ SELECT s.product_id, s.on_hand, coalesce(op.open_qty, 0) AS open_qty, coalesce(s
 FROM stock_levels s LEFT JOIN op USING (product_id) LEFT JOIN sold USING (product_id)
 """
 
-_UNIQUE_MOVES = """SELECT * FROM stock_movements QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY received_at) = 1"""
+_UNIQUE_MOVES = """SELECT * FROM stock_movements QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY received_at, ts, product_id, delta, source) = 1"""
 
 STOCK_HISTORY_SQL = f"""
 WITH m AS ({_UNIQUE_MOVES}),
@@ -308,7 +308,8 @@ FROM r LEFT JOIN stock_levels s USING (product_id)
 """
 
 DECREMENT_STOCK_SQL = """
-WITH m AS (SELECT DISTINCT ON (movement_id) movement_id, product_id, -delta AS qty FROM stock_movements WHERE delta < 0),
+WITH m AS (SELECT movement_id, product_id, -delta AS qty FROM stock_movements WHERE delta < 0
+           QUALIFY row_number() OVER (PARTITION BY movement_id ORDER BY received_at, ts, product_id, delta, source) = 1),
 t AS (SELECT product_id, sum(qty) AS taken FROM m GROUP BY product_id)
 SELECT s.product_id, CAST(s.on_hand - coalesce(t.taken, 0) AS BIGINT) AS on_hand FROM stock_levels s LEFT JOIN t USING (product_id)
 """
