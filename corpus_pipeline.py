@@ -40,7 +40,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by its kind in brackets."""
-    field = personal_data.train(personal_data.example_rows(docs))
+    field = personal_data.train(personal_data.labelled_lines())
     clean = personal_data.redact(personal_data.find_personal_data(docs, field))
     return clean.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 

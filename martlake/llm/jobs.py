@@ -71,7 +71,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document: counts and a digest of the pattern matches, and all spans."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    field = personal_data.train(personal_data.example_rows(docs))
+    field = personal_data.train(personal_data.labelled_lines())
     found = personal_data.find_personal_data(docs, field)
 
     def listed(spans):

@@ -1,16 +1,20 @@
-"""Personal data in texts: exact patterns, and a conditional random field for what the patterns miss.
+"""Personal data in texts: exact patterns, and a conditional random field for what no pattern describes.
 
 The patterns find e-mail addresses, IP addresses, card and phone numbers.  The
-conditional random field labels words by their shape and their neighbours'
-shapes (``+9 (9) 9-9``), is trained from a small labelled table, and finds for
-instance keys in quotes.  It reads the surroundings of every word with a digit,
-an at sign or a quoted value behind ``=`` or ``:``; none of these kinds of data
-does without.  Numbers that fail the check digit are no card numbers.
+conditional random field finds secrets, postal addresses, dates of birth,
+identity numbers, phone numbers without a country code, and names beside such
+data.  It labels words by their shape, the signs around them and their
+neighbours, and learns from ``personal_data_lines.txt``, a small table labelled
+by hand.  It reads the surroundings of every word with a digit, an at sign or a
+quoted value behind ``=`` or ``:``; a name or password far from any is not seen.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from functools import lru_cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -29,17 +33,9 @@ CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 AROUND = 3  # words before and behind a word that may be personal data
 EDGES = " .,;:!?\"'()[]{}<>*#$%&|="
-SECRET_NAME = re.compile(r"\b(?:token|secret|password|api_?key)\s?[=:]\s?\"", re.I)
-SECRET = re.compile(SECRET_NAME.pattern + r"([^\"\s]{8,200})\"", re.I)
-#: Made-up lines that teach the field which quoted words are secrets: those behind a secret's name.
-QUOTED_WORDS = [
-    f'{before}{name}{sign}"{value}"{behind}'
-    for name in ("token", "secret", "password", "api_key", "title", "class", "color", "file_name")
-    for sign in (" = ", "=", ": ")
-    for value in ("correcthorse", "Blueberry")
-    for before, behind in (("", ""), ("with ", " and more"))
-]
-QUOTED_VALUE = r"[=:]\s?\""
+WORD = re.compile(r"[^\s\"'=:;,()\[\]{}<>|]+")  # signs that part words stay visible to the field as what stands between them
+MARKED = re.compile(r"\{(\w+)\|([^{}]*)\}")  # {kind|text} in the labelled lines
+CELLS = 1 << 18  # words decoded at once, padding included
 Span = tuple[str, int, int]
 
 
@@ -86,13 +82,16 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def word_runs(contents: list[str]) -> list[tuple[int, list[tuple[int, int]]]]:
-    """Runs of words around each word with a digit, an at sign or a quoted value: (text, words as (start, end))."""
+    """Runs of words around each word with a digit, an at sign or a quoted value: (text, words as (start, end)).
+
+    A run reaches over whole words between blanks; inside it, quotes, brackets and signs of assignment part words too.
+    """
     out, before = [], 0
     for chunk in text_chunks(contents):
         points, bounds = code_points(chunk)
         starts, ends = word_bounds(points, bounds)
         marked = ((points >= 48) & (points <= 57)) | (points == 64)
-        quotes = np.flatnonzero(points == 34)
+        quotes = np.flatnonzero((points == 34) | (points == 39))
         before_quote = points[np.maximum(quotes - 1, 0)]
         before_quote = np.where(before_quote == 32, points[np.maximum(quotes - 2, 0)], before_quote)
         marked[quotes[(before_quote == 61) | (before_quote == 58)]] = True
@@ -108,41 +107,69 @@ def word_runs(contents: list[str]) -> list[tuple[int, list[tuple[int, int]]]]:
         last = np.append(first[1:], len(words)) - 1
         for o, a, b in zip(owner[first].tolist(), low[first].tolist(), high[last].tolist(), strict=True):
             at = int(bounds[o])
-            out.append((before - len(chunk) + o, list(zip((starts[a:b] - at).tolist(), (ends[a:b] - at).tolist(), strict=True))))
+            words_here = [m.span() for m in WORD.finditer(chunk[o], int(starts[a]) - at, int(ends[b - 1]) - at)]
+            if words_here:
+                out.append((before - len(chunk) + o, words_here))
     return out
 
 
-def shapes(word: str) -> tuple[str, str]:
-    """Fine and coarse shape of a word: letter runs become A or a, digit runs 9 with their length; signs stay."""
-    fine = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "a", word[:200])
+@lru_cache(maxsize=20_000)
+def shapes(word: str) -> tuple[str, str, str]:
+    """Fine shape, coarse shape and plain form of a word.
+
+    In the fine shape letter runs become A, Aa or a and digit runs 9 with their
+    length; signs stay.  The coarse shape says how long the word is and what it
+    mixes.  The plain form is the lower-case word if it has letters only.
+    """
+    fine = re.sub(r"[^\W\d_]+", lambda m: "A" if m[0].isupper() else "Aa" if m[0][0].isupper() else "a", word)
     fine = re.sub(r"[0-9]+", lambda m: f"9{min(len(m[0]), 20)}", fine)
-    mixed = bool(re.search(r"[a-zA-Z][0-9]+[a-zA-Z]", word[:200]))
-    digits = min(sum(c.isdigit() for c in word[:200]), 20)
-    return fine[:40], f"{digits}{'@' * ('@' in word)}{'.' * min(word.count('.'), 4)}{'m' * mixed}{word[0] if not word[0].isalnum() else ''}"
+    turns = len(re.findall(r"[0-9](?=[^\W\d_])|[^\W\d_](?=[0-9])", word))
+    mix = "".join(sign for sign, there in (
+        ("9", any(c.isdigit() for c in word)), ("a", any(c.islower() for c in word)), ("A", any(c.isupper() for c in word)), ("-", not word.isalnum()),
+    ) if there)
+    plain = word.strip(EDGES).lower()
+    return fine[:24], f"{mix}{min(len(word) // 4, 8)}t{min(turns, 4)}", plain if plain.isalpha() else ""
 
 
 class ShapeField:
     """Linear-chain conditional random field over word shapes; one label per kind of data, and none."""
 
-    SLOTS = 7  # fine and coarse shape of the word, the one before and the one behind; whether it is the value of a named secret
+    #: Shapes of the word and its neighbours, signs on both sides, the plain words around, and one that every word has.
+    SLOTS = 14
+    PLAIN = 8  # slots from here on hold plain words
+    CAUTION = 1.0  # how much a word speaks for no data beforehand; clean text is far more common than in the labelled lines
+    OFTEN = 2  # plain words seen less often while learning are ignored, so that chance neighbours teach nothing
 
     def __init__(self, labels: list[str]):
         self.labels = labels
         self.known: dict[tuple[int, str], int] = {}
 
-    def features(self, text: str, words: list[tuple[int, int]], learn: bool = False) -> np.ndarray:
-        own = [("", ""), *[shapes(text[a:b]) for a, b in words], ("", "")]
-        out = np.zeros((len(words), self.SLOTS), np.int64)
+    @staticmethod
+    def described(text: str, words: list[tuple[int, int]]) -> list[tuple[str, ...]]:
+        """What the field knows of every word, by slot; empty where there is nothing to say."""
+        none = ("", "", "")
+        own = [none, none, *[shapes(text[a : min(b, a + 200)]) for a, b in words], none, none]
+        signs = ["^", *[text[a[1] : min(b[0], a[1] + 20)].replace(" ", "")[:3] or "_" for a, b in zip(words, words[1:], strict=False)], "$"]
+        out = []
         for i in range(len(words)):
-            a, b = words[i]
-            named = '"' in text[a:b] and any(m.end() > a for m in SECRET_NAME.finditer(text, max(0, a - 24), b))
-            for slot, shape in enumerate((*own[i + 1], *own[i], *own[i + 2], "named" if named else "")):
-                key = (slot, shape)
-                if learn:
-                    self.known.setdefault(key, len(self.known) + 1)
-                out[i, slot] = self.known.get(key, 0)
+            first, before, it, behind, _ = own[i : i + 5]
+            name = before[2] or first[2]  # nearest plain word, over one sign or number
+            out.append((
+                it[0], it[1], before[0], behind[0], before[1] + it[1], signs[i], signs[i + 1], signs[i] + it[1],
+                it[2], before[2], behind[2], first[2], name and name + signs[i], "any",
+            ))
         return out
 
+    def features(self, text: str, words: list[tuple[int, int]]) -> np.ndarray:
+        find = self.known.get
+        rows = [[find(key, 0) for key in enumerate(row)] for row in self.described(text, words)]
+        return np.array(rows, np.int64).reshape(len(words), self.SLOTS)
+
+    def learn_features(self, runs: list[tuple[str, list[tuple[int, int]]]]) -> None:
+        """Number the features that the labelled runs show, plain words only where they occur ``OFTEN``."""
+        seen = Counter(key for text, words in runs for row in self.described(text, words) for key in enumerate(row) if key[1])
+        self.known = {key: n for n, key in enumerate((k for k, times in seen.items() if k[0] < self.PLAIN or times >= self.OFTEN), 1)}
+
     @staticmethod
     def padded(runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.array([len(r) for r in runs])
@@ -151,12 +178,14 @@ class ShapeField:
             out[i, : len(r)] = r
         return out, lengths
 
-    def fit(self, rows: list[tuple[str, list[Span]]], passes: int = 80, rate: float = 0.3, penalty: float = 1e-3) -> ShapeField:
+    def fit(self, rows: list[tuple[str, list[Span]]], passes: int = 200, rate: float = 0.5, penalty: float = 2e-4) -> ShapeField:
         """Maximise the penalised likelihood of the labelled texts by adaptive gradient steps."""
+        found = word_runs([t for t, _ in rows])
+        self.learn_features([(rows[n][0], words) for n, words in found])
         runs, marks = [], []
-        for n, words in word_runs([t for t, _ in rows]):
+        for n, words in found:
             text, spans = rows[n]
-            runs.append(self.features(text, words, learn=True))
+            runs.append(self.features(text, words))
             marks.append(np.array([next((self.labels.index(k) for k, a, b in spans if a < e and s < b), 0) for s, e in words]))
         k = len(self.labels)
         self.emit, self.move = np.zeros((len(self.known) + 1, k)), np.zeros((k, k))
@@ -196,10 +225,15 @@ class ShapeField:
         """Most likely labels of every run by the Viterbi algorithm, runs of similar length together."""
         out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(runs)
         order = sorted(range(len(runs)), key=lambda i: len(runs[i]))
-        for at in range(0, len(order), 256):
+        at = 0
+        while at < len(order):
             group = order[at : at + 256]
+            while len(group) > 1 and len(group) * len(runs[group[-1]]) > CELLS:
+                group = group[: len(group) // 2]
+            at += len(group)
             x, lengths = self.padded([runs[i] for i in group])
             score = self.emit[x].sum(axis=2)
+            score[..., 0] += self.CAUTION
             best, back = score[:, 0], np.zeros(score.shape, np.int8)
             for t in range(1, x.shape[1]):
                 paths = best[:, :, None] + self.move
@@ -227,24 +261,27 @@ class ShapeField:
                     piece = contents[n][start:end]
                     start += len(piece) - len(piece.lstrip(EDGES))
                     end -= len(piece) - len(piece.rstrip(EDGES))
+                    if ")" in contents[n][start:end].partition("(")[0] and contents[n][start - 1 : start] == "(":
+                        start -= 1
                     if start < end:
                         found[n].append((self.labels[labels[a]], start, end))
         return found
 
 
-def example_rows(docs: DataFrame, text: str = "text", rows: int = 800) -> list[tuple[str, list[Span]]]:
-    """A small labelled table from ``docs``: at most ``rows`` lines with digits, at signs or quoted values, chosen by their hash.
+def marked_line(line: str) -> tuple[str, list[Span]]:
+    """Text and spans of a line that marks personal data as ``{kind|text}``."""
+    text, spans, done = "", [], 0
+    for m in MARKED.finditer(line):
+        text += line[done : m.start()]
+        spans.append((m[1], len(text), len(text) + len(m[2])))
+        text, done = text + m[2], m.end()
+    return text + line[done:], spans
 
-    The lines come from about fifty times as many texts, however large the
-    corpus.  The labels are the matches of the patterns, and keys in quotes;
-    numbers that fail the check digit are labelled as no data.  ``QUOTED_WORDS``
-    are added.
-    """
-    part = min(1.0, 50 * rows / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < part * 1_000_000)
-    lines = chosen.select(F.explode(F.split(text, "\n")).alias("line")).where(F.col("line").rlike(f"[0-9@]|{QUOTED_VALUE}"))
-    found = [r["line"] for r in lines.orderBy(F.xxhash64("line"), "line").limit(rows).collect()]
-    return [(x, [*pattern_spans(x), *[("secret", *m.span(1)) for m in SECRET.finditer(x)]]) for x in [*found, *QUOTED_WORDS]]
+
+def labelled_lines() -> list[tuple[str, list[Span]]]:
+    """The lines labelled by hand, in four languages, as (text, spans)."""
+    lines = (Path(__file__).parent / "personal_data_lines.txt").read_text("utf-8").splitlines()
+    return [marked_line(line) for line in lines if line and not line.startswith("# ")]
 
 
 def train(rows: list[tuple[str, list[Span]]]) -> ShapeField:

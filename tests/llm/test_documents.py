@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
 import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -178,21 +180,59 @@ def test_personal_data(spark):
     assert (clean[2], clean[3]) == (None, "plain")
 
 
-def test_labels_of_numbers_and_quoted_words(spark):
+def test_numbers_and_quoted_words(spark):
     # Made-up numbers and passwords.
     draw = random.Random(6)
     numbers = ["".join(draw.choices("0123456789", k=16)) for _ in range(400)]
     docs = spark.createDataFrame([(i, f"number {n} in line {i}") for i, n in enumerate(numbers)], "doc_id int, text string")
-    rows = personal_data.example_rows(docs)
-    assert {bool(spans) for text, spans in rows if text.startswith("number")} == {True, False}
-    assert all(personal_data.luhn(text[a:b]) for text, spans in rows for kind, a, b in spans if kind == "card")
-    found = personal_data.find_personal_data(docs, personal_data.train(rows)).collect()
+    field = personal_data.train(personal_data.labelled_lines())
+    found = personal_data.find_personal_data(docs, field).collect()
     assert [len(r.found) for r in found] == [int(personal_data.luhn(n)) for n in numbers]
     odd = spark.createDataFrame([('my password = "sunflower" here',), ('a color = "sunflower" here',), ('api_key: "sunflower"',)], "text string")
-    clean = [r.text for r in personal_data.redact(personal_data.find_personal_data(odd, personal_data.train(rows))).collect()]
+    clean = [r.text for r in personal_data.redact(personal_data.find_personal_data(odd, field)).collect()]
     assert clean == ['my password = "[secret]" here', 'a color = "sunflower" here', 'api_key: "[secret]"']
 
 
+def test_field_finds_what_no_pattern_describes():
+    """Lines that the field has not learned from; it finds 23 of their 27 spans, and 2 that are none."""
+    lines = (Path(__file__).parent / "personal_data_held_out.txt").read_text("utf-8").splitlines()
+    rows = [personal_data.marked_line(line) for line in lines if not line.startswith("# ")]
+    learned = personal_data.labelled_lines()
+    assert not {text for text, _ in rows} & {text for text, _ in learned}
+    right = wrong = missed = 0
+    for (text, spans), got in zip(rows, personal_data.train(learned).spans([t for t, _ in rows]), strict=True):
+        exact = personal_data.pattern_spans(text)
+        assert not set(spans) & set(exact)
+        new = {s for s in got if not any(s[1] < b and a < s[2] for _, a, b in exact)}
+        right, wrong, missed = right + len(new & set(spans)), wrong + len(new - set(spans)), missed + len(set(spans) - new)
+    assert right / (right + wrong) >= 0.9
+    assert right / (right + missed) >= 0.8
+
+
+def test_decoding_equals_trying_every_labelling():
+    field = personal_data.ShapeField(["", "a", "b"])
+    draw = np.random.default_rng(8)
+    field.emit, field.move = draw.normal(size=(30, 3)), draw.normal(size=(3, 3))
+    runs = [draw.integers(0, 30, (n, field.SLOTS)) for n in (1, 2, 3, 5, 6, 6, 4)]
+    for run, labels in zip(runs, field.decode(runs), strict=True):
+        score = field.emit[run].sum(axis=1) + np.array([field.CAUTION, 0, 0])
+
+        def total(path, score=score):
+            return sum(score[i, k] for i, k in enumerate(path)) + sum(field.move[j, k] for j, k in zip(path, path[1:], strict=False))
+
+        assert tuple(labels.tolist()) == max(itertools.product(range(3), repeat=len(run)), key=total)
+
+
+def test_personal_data_in_odd_tables(spark):
+    field = personal_data.train(personal_data.labelled_lines())
+    rows = [(None, 'token = "0badc0de9f00beef0badc0de9f00beef"', 7), (1, None, 8), (1, "", None), (1, "9 " * 300_000, 9)]  # a made-up key
+    docs = spark.createDataFrame(rows, "doc_id int, text string, found int")
+    got = personal_data.find_personal_data(docs, field)
+    assert got.columns == ["doc_id", "text", "found"]
+    assert [[s.kind for s in r.found] for r in got.collect()][:3] == [["secret"], [], []]
+    assert personal_data.find_personal_data(docs.where("false"), field).count() == 0
+
+
 def test_main_text_of_pages(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>'</script></head><body><header>Site</header><nav><ul><li><a>Home</a></ul></nav>"
