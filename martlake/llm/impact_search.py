@@ -1,75 +1,112 @@
 """Exact top-k search by inner product with an impact-ordered index.
 
-A posting is one component of one vector; its impact is the component's size.
-The index of a block of vectors keeps the postings in segments of one quantised
-impact each, the strongest first, and for every vector the length of what the
-later segments still hold.  A search adds up the segments in that order.  After
-each one, the part not yet added is bounded by the lengths of query and rest;
-the search stops as soon as the bound proves that few vectors can still reach
-the best k, and only those are scored exactly.
+A posting is one component of one vector that isn't zero; its impact is the
+component's size.  The index of a block of vectors keeps the postings in
+segments of one quantised impact each, the strongest first, and within them one
+list per component.  A search adds up the lists in that order, each posting
+once.  After each segment, the part not yet added is bounded by the lengths of
+query and rest; the search stops as soon as the bound proves that few vectors
+can still reach the best k, and only those are scored exactly.
 """
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-VECTOR_BLOCK = 16_384
-QUERY_BLOCK = 2_048
-QUERIES_AT_ONCE = 128  # bounds the score matrix of one step
-FEW = 8  # stop once no more than so many times k vectors are possible on average
+BLOCK_VALUES = 1 << 20  # components in a block of vectors, so that wide vectors make smaller blocks
+QUERY_BLOCK = 4_096
+QUERIES_AT_ONCE = 64  # bounds the score matrix of one step
+SEGMENTS = 5  # impacts: halves of the largest one, all below the last half together
+SHORT = 0.25  # the bound is tried once the later segments hold less than this part of the vectors' length; before, it rules out nothing
+FEW = 1 / 16  # part of the vectors that may still be possible when the search stops; scoring them costs less than going on
 
 
 class ImpactIndex:
-    """Posting segments of a block of integer vectors, ``ids`` ascending."""
+    """Posting lists of a block of integer vectors, by falling impact; ``added`` counts the postings that searches used."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, largest_query: float):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        size = np.abs(self.vectors)
-        top = float(size.max(initial=0))
-        reach = max(top, 1.0) * max(largest_query, 1.0) * vectors.shape[1]
-        self.kind = np.float32 if reach < 1 << 23 else np.float64  # integers up to there are exact
-        level = np.where(size > 0, np.floor(np.log2(np.maximum(size, 1) / max(top, 1.0))), -np.inf)  # 0, -1, ...: halves of the largest
-        self.segments, rest = [], self.vectors.copy()
-        for low, high in ((-1, 0), (-2, -2), (-3, -3), (-np.inf, -4)):
-            here = np.where((level >= low) & (level <= high), self.vectors, 0)
-            rest = rest - here
-            if here.any():
-                self.segments.append((here.T.astype(self.kind), np.sqrt((rest**2).sum(axis=1))))
+        self.ids, self.vectors, self.added = ids[order], vectors[order], 0
+        places, parts = np.nonzero(self.vectors)
+        values = self.vectors[places, parts]
+        self.top = float(np.abs(values).max(initial=0))
+        level = np.minimum(np.floor(np.log2(self.top / np.abs(values))), SEGMENTS - 1).astype(np.int64)
+        width = self.vectors.shape[1]
+        lists = level * width + parts
+        order = np.argsort(lists, kind="stable")
+        self.places, self.values = places[order].astype(np.int32), values[order]
+        bounds = np.searchsorted(lists[order], np.arange(SEGMENTS * width + 1))
+        left = (self.vectors**2).sum(axis=1)
+        self.length = float(np.sqrt(left).sum())
+        self.segments = []  # posting lists as (component, first, end), and the length of what later segments hold of each vector
+        for n in range(SEGMENTS):
+            cuts = bounds[n * width : (n + 1) * width + 1].tolist()
+            here = slice(cuts[0], cuts[-1])
+            left = left - np.bincount(self.places[here], self.values[here] ** 2, len(self.ids))
+            found = [(part, a, b) for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+            if found:
+                self.segments.append((found, np.sqrt(np.maximum(left, 0))))
+
+    def packed(self) -> bytes:
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> ImpactIndex:
+        index = cls.__new__(cls)
+        vars(index).update(pickle.loads(data))
+        return index
 
     def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(query row, vector id, score) of the best ``k`` per query, ties to smaller ids, ``own`` ids left out."""
-        length = np.sqrt((queries**2).sum(axis=1))[:, None]
-        scores = np.zeros((len(queries), len(self.ids)), self.kind)
-        mine = own[:, None] == self.ids[None, :]
+        reach = max(self.top, 1.0) * max(float(np.abs(queries).max(initial=0)), 1.0) * queries.shape[1]
+        kind = np.float32 if reach < 1 << 23 else np.float64  # integers up to there are exact
+        values, found = self.values.astype(kind)[:, None], []
+        for at in range(0, len(queries), QUERIES_AT_ONCE):
+            rows, places, scores = self._best(queries[at : at + QUERIES_AT_ONCE], own[at : at + QUERIES_AT_ONCE], k, values)
+            found.append((rows + at, self.ids[places], scores))
+        return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+    def _best(self, queries: np.ndarray, own: np.ndarray, k: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        by_part = np.ascontiguousarray(queries.T, values.dtype)
+        length = np.sqrt((queries**2).sum(axis=1))[None, :]
+        scores = np.zeros((len(self.ids), len(queries)), values.dtype)
+        mine = self.ids[:, None] == own[None, :]
         possible = ~mine
-        for segment, rest in self.segments:
-            scores += queries.astype(self.kind) @ segment
-            if len(self.ids) <= k + 1:
+        whole = True
+        for n, (lists, rest) in enumerate(self.segments, 1):
+            for part, a, b in lists:
+                scores[self.places[a:b]] += values[a:b] * by_part[part]
+            self.added += (lists[-1][2] - lists[0][1]) * len(queries)
+            last = n == len(self.segments)
+            if len(self.ids) <= k + 1 or not last and rest.sum() > SHORT * self.length:
                 continue
-            slack = (length * rest * (1 + 1e-5) + 1e-3 * (rest > 0)).astype(self.kind)
+            slack = 0 if last else (rest[:, None] * length * (1 + 1e-5) + 1e-3).astype(values.dtype)
             least = np.where(mine, -np.inf, scores - slack)
-            bar = np.partition(least, len(self.ids) - k, axis=1)[:, len(self.ids) - k, None]
+            bar = np.partition(least, len(self.ids) - k, axis=0)[len(self.ids) - k]
             possible = (scores + slack >= bar) & ~mine
-            if possible.sum() <= FEW * k * len(queries):
+            if not last and possible.mean() <= FEW:
+                whole = False
                 break
-        rows, places = np.nonzero(possible)
-        exact = np.einsum("ij,ij->i", queries[rows], self.vectors[places])
+        rows, places = np.nonzero(possible.T)
+        exact = scores[places, rows].astype(float) if whole else np.einsum("ij,ij->i", queries[rows], self.vectors[places])
         order = np.lexsort((places, -exact, rows))
         rows, places, exact = rows[order], places[order], exact[order]
-        rank = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        best = rank < k
-        return rows[best], self.ids[places[best]], exact[best]
+        best = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        return rows[best], places[best], exact[best]
 
 
-def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
-    """Columns of number lists as matrices of one width."""
-    lists = [c.to_pylist() for c in columns]
-    width = max(len(v) for rows in lists for v in rows)
-    return [np.array([v + [0.0] * (width - len(v)) for v in rows]).reshape(len(rows), width) for rows in lists]
+def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of number lists as a matrix; shorter lists are filled up with zeros."""
+    flat = lists.combine_chunks()
+    lengths = flat.value_lengths().to_numpy(zero_copy_only=False)
+    out = np.zeros((len(flat), width))
+    out[np.arange(width)[None, :] < lengths[:, None]] = flat.flatten().to_numpy(zero_copy_only=False)
+    return out
 
 
 def top_k(vectors: DataFrame, is_query, k: int = 20, vec_id: str = "vec_id", vector: str = "vector") -> DataFrame:
@@ -85,28 +122,29 @@ def top_k(vectors: DataFrame, is_query, k: int = 20, vec_id: str = "vec_id", vec
     """
     rows = vectors.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v"), is_query.alias("q"))
     rows = rows.where("id is not null and v is not null and not exists(v, x -> x is null)")
-    sizes = rows.agg(F.count("*").alias("n"), F.count_if("q").alias("q")).first()
-    blocks, groups = -(-sizes["n"] // VECTOR_BLOCK) or 1, -(-sizes["q"] // QUERY_BLOCK) or 1
+    sizes = rows.agg(F.count("*").alias("n"), F.count_if("q").alias("q"), F.max(F.size("v")).alias("width")).first()
+    width = max(sizes["width"] or 0, 1)
+    blocks, groups = -(-sizes["n"] * width // BLOCK_VALUES) or 1, -(-sizes["q"] // QUERY_BLOCK) or 1
     place = F.xxhash64("id")
 
     def every(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    stored = rows.select("id", "v", F.pmod(place, F.lit(blocks)).cast("int").alias("block"), every(groups).alias("queries"))
-    asked = rows.where("q").select("id", "v", F.pmod(place, F.lit(groups)).cast("int").alias("queries"), every(blocks).alias("block"))
+    def build(block: pa.Table) -> pa.Table:
+        index = ImpactIndex(block["id"].to_numpy(), _matrix(block["v"], width))
+        return pa.table({"block": block["block"][:1], "index": pa.array([index.packed()], pa.binary())})
 
-    def search(queries: pa.Table, block: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if queries.num_rows and block.num_rows:
-            asked_ids, (asked_for, held) = queries["id"].to_numpy(), _matrices(queries["v"], block["v"])
-            index = ImpactIndex(block["id"].to_numpy(), held, float(np.abs(asked_for).max(initial=0)))
-            for at in range(0, len(asked_ids), QUERIES_AT_ONCE):
-                own = asked_ids[at : at + QUERIES_AT_ONCE]
-                rows, ids, scores = index.search(asked_for[at : at + QUERIES_AT_ONCE], own, k)
-                found.append((own[rows], ids, scores))
-        query, ids, scores = (np.concatenate(x) for x in zip(*found, strict=True))
-        return pa.table({"query_id": query, "vec_id": ids, "score": np.rint(scores).astype(np.int64)})
-
-    best = asked.groupBy("block", "queries").cogroup(stored.groupBy("block", "queries")).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    def search(queries: pa.Table, index: pa.Table) -> pa.Table:
+        found = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        if queries.num_rows and index.num_rows:
+            own = queries["id"].to_numpy()
+            rows, ids, scores = ImpactIndex.unpacked(index["index"][0].as_py()).search(_matrix(queries["v"], width), own, k)
+            found = own[rows], ids, scores
+        return pa.table({"query_id": found[0], "vec_id": found[1], "score": np.rint(found[2]).astype(np.int64)})
+
+    stored = rows.select("id", "v", F.pmod(place, F.lit(blocks)).cast("int").alias("block"))
+    indexes = stored.groupBy("block").applyInArrow(build, "block int, index binary").select("*", every(groups).alias("queries"))
+    asked = rows.where("q").select("id", "v", F.pmod(place, F.lit(groups)).cast("int").alias("queries"), every(blocks).alias("block"))
+    best = asked.groupBy("block", "queries").cogroup(indexes.groupBy("block", "queries")).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

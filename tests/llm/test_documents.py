@@ -317,3 +317,19 @@ def test_search_equals_brute_force(spark):
         expected |= {(q, n + 1): (i, int(scores[i])) for n, i in enumerate(best)}
     assert got == expected
     assert impact_search.top_k(docs.where("false"), F.lit(True)).count() == 0
+
+
+def test_search_uses_fewer_postings_where_it_stops_early():
+    draw = np.random.default_rng(3)
+    vectors = draw.integers(-2, 3, (3000, 40)).astype(float)
+    vectors[np.arange(3000), draw.integers(0, 40, 3000)] = draw.integers(60, 200, 3000)  # one strong component each
+    index = impact_search.ImpactIndex(np.arange(3000), vectors)
+    assert len(index.places) == np.count_nonzero(vectors)
+    queries = vectors[:100]
+    rows, ids, scores = index.search(queries, np.arange(100), 5)
+    assert index.added < len(index.places) * 100 / 2
+    exact = queries @ vectors.T
+    exact[np.arange(100), np.arange(100)] = -np.inf
+    best = np.argsort(-exact, axis=1, kind="stable")[:, :5]
+    assert ids.reshape(100, 5).tolist() == best.tolist()
+    assert scores.tolist() == np.take_along_axis(exact, best, 1).ravel().tolist()
