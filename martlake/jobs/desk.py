@@ -3,22 +3,22 @@
 The books are a folder of table sets (``sources.sinks``).  A run reads them as
 the last complete run left them and publishes everything it changes as one new
 set, so nobody sees a half-made change, a run that breaks off changes nothing,
-and it is simply started again.  Small tables (shoppers, cards, stock) are
-written whole; orders, order lines and vouchers only grow, so a run writes just
-what it adds.  One run at a time may write to the books.
+and it is simply started again.  Small tables (shoppers, cards, products, stock)
+are written whole; orders, order lines, vouchers and purchase lines only grow, so
+a run writes just what it adds.  One run at a time may write to the books.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlake.operators import booking, loyalty
+from martlake.operators import booking, catalog, loyalty
 from martlake.session import checkpoint
 from martlake.sources.sinks import read_all_parts, read_newest, write_set
 from martlake.sources.tables import table_path
 
-WHOLE = ("shoppers", "loyalty_cards", "stock_levels")
-GROWING = ("orders", "order_lines", "vouchers")
+WHOLE = ("shoppers", "loyalty_cards", "products", "stock_levels")
+GROWING = ("orders", "order_lines", "vouchers", "purchase_lines")
 
 
 def open_books(books: str, tables: dict[str, DataFrame]) -> str:
@@ -53,3 +53,12 @@ def book_orders(spark: SparkSession, books: str, incoming: DataFrame, lines: Dat
     changed = {"orders": done.orders, "order_lines": done.lines, "stock_levels": done.stock, "loyalty_cards": done.cards}
     folder = write_set(changed | {"bookings": done.report}, books)
     return spark.read.parquet(table_path(folder, "bookings"))
+
+
+def launch_products(spark: SparkSession, books: str, requests: DataFrame, categories: DataFrame, as_of="2024-12-31") -> DataFrame:
+    """Register new products, open their stock records and order their first shelf fill; return a row per requested product."""
+    now = {name: table(spark, books, name) for name in ("products", "stock_levels")}
+    done = catalog.launch_products(now["products"], categories, now["stock_levels"], checkpoint(requests), as_of)
+    changed = {"products": done.products, "stock_levels": done.stock, "purchase_lines": done.purchases}
+    folder = write_set(changed | {"launches": done.report}, books)
+    return spark.read.parquet(table_path(folder, "launches"))

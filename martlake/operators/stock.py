@@ -42,17 +42,20 @@ def open_quantity(purchase_lines: DataFrame) -> DataFrame:
     return purchase_lines.groupBy("product_id").agg(F.sum(per_line).cast("bigint").alias("open_qty"))
 
 
+def purchase_order_id(as_of: dt.date):
+    """``PO-yyyyMMdd-<manufacturer>``: one purchase order per manufacturer and day, ``UNKNOWN`` for a null one."""
+    return F.concat(F.lit(f"PO-{as_of:%Y%m%d}-"), F.coalesce(F.trim("manufacturer"), F.lit("UNKNOWN")))
+
+
 def plan_replenishment(
     stock: DataFrame, products: DataFrame, purchase_lines: DataFrame, as_of: str | dt.date = "2024-12-31",
     threshold_pct: int = 50,
 ) -> DataFrame:
     """Purchase lines for low products: the shortfall to the shelf maximum less open quantity.
 
-    One purchase order per manufacturer: po_id is ``PO-yyyyMMdd-<manufacturer>``
-    (``UNKNOWN`` for a null manufacturer), dated ``as_of``.
+    One purchase order per manufacturer, dated ``as_of``.
     """
     d = as_date(as_of)
-    maker = F.coalesce(F.trim("manufacturer"), F.lit("UNKNOWN"))
     return (
         stock.where(is_low(threshold_pct=threshold_pct))
         .join(products.select("product_id", "manufacturer"), "product_id", "inner")
@@ -61,7 +64,7 @@ def plan_replenishment(
         .withColumn("order_qty", F.col("max_qty").cast("bigint") - F.col("on_hand") - F.col("open_qty"))
         .where(F.col("order_qty") > 0)
         .select(
-            F.concat(F.lit(f"PO-{d:%Y%m%d}-"), maker).alias("po_id"),
+            purchase_order_id(d).alias("po_id"),
             F.lit(d).alias("po_date"),
             "product_id", "manufacturer", "on_hand", "max_qty", "open_qty", "order_qty",
         )

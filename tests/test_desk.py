@@ -29,7 +29,9 @@ def books(spark):
         "shoppers": [("01", "An"), ("02", "Bình")],
         "loyalty_cards": [("01", dt.date(1990, 6, 1), None, "Vàng")],
         "stock_levels": [("P1", 10, 5, None), ("P2", 10, 5, None)],
+        "products": [("P1", "Tea", "Lan", 10, "C1"), ("P2", "Rice", None, 20, "C1")],
         "vouchers": [],
+        "purchase_lines": [],
     }
     tables = {name: spark.createDataFrame(r, SCHEMAS[name]) for name, r in rows.items()}
     tables["orders"] = spark.createDataFrame([_order("D1", "01", 6_000_000), _order("D2", "03", 20_000_000)], ORDER)
@@ -90,6 +92,29 @@ def test_orders_are_booked_once_also_after_a_run_that_broke_off(spark, books, mo
     assert _state(spark, books) == after
 
 
+def test_products_are_launched_once_with_stock_and_first_order(spark, books):
+    asked = [
+        ("P3", "Salt", " Lan ", 5, "C1", 40), ("P3", "Salt", " Lan ", 5, "C1", 40), ("P3", "Salt", "Aa", 5, "C9", 7), ("P4", "Soap", None, 5, "C1", 3),
+        ("P5", "Oil", "Lan", 5, "C1", 0), ("P6", "Ink", "Lan", 5, "C1", None), ("P7", "Pen", "Lan", 5, "C9", 9), ("P8", "Cup", "Lan", 5, None, 9),
+        ("P1", "Tea", "Lan", 10, "C1", 10), (None, "Bag", "Lan", 5, "C1", 9),
+    ]
+    requests = spark.createDataFrame(asked, "product_id string, product_name string, manufacturer string, list_price bigint, category_id string, max_qty int")
+    categories = spark.createDataFrame([("C1", "Food"), ("C1", "Food")], SCHEMAS["product_categories"])
+    report = {tuple(r) for r in desk.launch_products(spark, books, requests, categories, "2024-06-01").collect()}
+    assert report == {
+        ("P3", "REGISTERED", "PO-20240601-Lan", 40), ("P4", "REGISTERED", "PO-20240601-UNKNOWN", 3), ("P5", "REGISTERED", None, None),
+        ("P6", "REGISTERED", None, None), ("P7", "unknown_category", None, None), ("P8", "unknown_category", None, None),
+        ("P1", "already_registered", None, None), (None, "missing_id", None, None),
+    }
+    stock = {r["product_id"]: (r["max_qty"], r["on_hand"]) for r in desk.table(spark, books, "stock_levels").collect()}
+    assert stock == {"P1": (10, 5), "P2": (10, 5), "P3": (40, 0), "P4": (3, 0), "P5": (0, 0)}
+    after = _state(spark, books)
+    assert len(after["products"]) == 6 and len(after["purchase_lines"]) == 2
+    again = desk.launch_products(spark, books, requests, categories, "2024-06-02").collect()
+    assert {r["outcome"] for r in again} == {"already_registered", "unknown_category", "missing_id"}
+    assert _state(spark, books) == after
+
+
 def test_books_hold_known_tables_only(spark, books):
     with pytest.raises(ValueError):
         desk.open_books(books, {"prices": spark.range(1)})
