@@ -320,16 +320,23 @@ def basket_pair_counts(orders: DataFrame, lines: DataFrame, min_orders: int = 20
 
 
 def approx_distinct_buyers(orders: DataFrame, lines: DataFrame, year: int = 2024, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct registered buyers per product, with exact line counts."""
+    """HyperLogLog++ estimate of distinct registered buyers per product, with exact line counts.
+
+    A sketch takes kilobytes for every product, however few its buyers, so each
+    product is sketched in one task only.  That task gets a row per buyer, not
+    all lines of a best seller.
+    """
     buyers = orders.where(
         F.col("customer_id").isNotNull()
         & ~F.col("status").eqNullSafe(F.lit("RETURNED"))
         & (F.year("order_date") == F.lit(year))
     ).select("order_id", "customer_id")
+    bought = lines.join(buyers, "order_id", "inner").groupBy("product_id", "customer_id").agg(F.count("*").alias("lines"))
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        lines.join(buyers, "order_id", "inner")
+        bought.repartition(tasks, "product_id")
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).alias("buyers"), F.count("*").alias("lines"))
+        .agg(F.approx_count_distinct("customer_id", rsd).alias("buyers"), F.sum("lines").alias("lines"))
     )
 
 

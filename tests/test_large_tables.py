@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from martlake.operators import reports
 from martlake.plans import clean
 
 
@@ -20,3 +21,18 @@ def test_lines_of_a_large_table_are_dealt_to_small_tasks(spark, monkeypatch):
     per_task = found.collect()
     assert sum(r["rows"] for r in per_task) == 1800 and sum(r["units"] for r in per_task) == 3600
     assert max(r["rows"] for r in per_task) <= 200
+
+
+def test_each_product_is_sketched_in_one_task(spark):
+    orders = spark.range(300).selectExpr(
+        "cast(id as string) as order_id", "if(id % 10 = 0, null, cast(id % 50 as string)) as customer_id", "'SUCCESS' as status",
+        "date'2024-05-01' as order_date",
+    )
+    lines = spark.range(600).selectExpr("cast(id div 2 as string) as order_id", "cast(id % 2 as string) as product_id", "1 as qty")
+    result = reports.approx_distinct_buyers(orders, lines)
+    plan = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    steps = [x for x in plan if "approx_count_distinct" in x or "Exchange" in x]
+    assert ["approx_count_distinct" in x for x in steps[:3]] == [True, True, False]
+    rows = result.collect()
+    assert {(r["product_id"], r["lines"]) for r in rows} == {("0", 270), ("1", 270)}
+    assert all(abs(r["buyers"] - 45) <= 1 for r in rows)
