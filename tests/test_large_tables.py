@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from martlake.operators import reports
+from martlake.operators import audit, reports
 from martlake.plans import clean
 
 
@@ -23,6 +23,15 @@ def test_lines_of_a_large_table_are_dealt_to_small_tasks(spark, monkeypatch):
     assert max(r["rows"] for r in per_task) <= 200
 
 
+def test_lines_without_an_order_are_sought_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 100)
+    lines, orders = _sales(spark)
+    missing = audit._missing(lines, "order_id", clean.dealt_by(orders, "order_id"), "order_id", "lines_order")
+    per_task = missing.groupBy(F.spark_partition_id()).agg(F.count("*").alias("keys"), F.sum("rows").alias("rows")).collect()
+    assert sum(r["keys"] for r in per_task) == 100 and sum(r["rows"] for r in per_task) == 400
+    assert max(r["keys"] for r in per_task) <= 50
+
+
 def test_each_product_is_sketched_in_one_task(spark):
     orders = spark.range(300).selectExpr(
         "cast(id as string) as order_id", "if(id % 10 = 0, null, cast(id % 50 as string)) as customer_id", "'SUCCESS' as status",
