@@ -26,8 +26,16 @@ def test_lines_of_a_large_table_are_dealt_to_small_tasks(spark, monkeypatch):
 def test_lines_without_an_order_are_sought_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(clean, "ROWS_PER_TASK", 100)
     lines, orders = _sales(spark)
-    missing = audit._missing(lines, "order_id", clean.dealt_by(orders, "order_id"), "order_id", "lines_order")
-    per_task = missing.groupBy(F.spark_partition_id()).agg(F.count("*").alias("keys"), F.sum("rows").alias("rows")).collect()
+    keys = "'0' as order_id, '0' as product_id, '0' as customer_id, '0' as category_id"
+    other = spark.sql(f"select {keys}")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to be sent to every task
+    try:
+        orders = orders.withColumn("customer_id", F.lit("0"))
+        found = audit.orphan_records(lines, orders, other, other, other, other, other, other, other).where("source = 'lines_order'")
+        per_task = found.groupBy(F.spark_partition_id()).agg(F.count("*").alias("keys"), F.sum("rows").alias("rows")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert sum(r["keys"] for r in per_task) == 100 and sum(r["rows"] for r in per_task) == 400
     assert max(r["keys"] for r in per_task) <= 50
 
