@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from martlake.operators import audit, reports
+from martlake.operators import promotions
 from martlake.plans import clean
 
 
@@ -53,3 +54,18 @@ def test_each_product_is_sketched_in_one_task(spark):
     rows = result.collect()
     assert {(r["product_id"], r["lines"]) for r in rows} == {("0", 270), ("1", 270)}
     assert all(abs(r["buyers"] - 45) <= 1 for r in rows)
+
+
+def test_lines_without_a_promotion_are_left_out_before_orders_are_looked_up(spark):
+    lines = spark.range(4000).selectExpr("cast(id div 4 as string) as order_id", "cast(id % 100 as string) as product_id", "1 as qty")
+    orders = spark.range(1000).selectExpr("cast(id as string) as order_id", "date'2024-05-01' as order_date", "'SUCCESS' as status", "'7' as customer_id")
+    cards = spark.createDataFrame([("7", "Gold")], "customer_id string, tier string")
+    offers = spark.sql("""select concat('P', kind) as promo_id, kind, 10 as pct, date'2024-01-01' as start_date, date'2024-12-31' as end_date,
+        cast(null as int) as quota, true as active, '4' as product_id, '5' as product_b, 'Gold' as tier from values ('FLASH'), ('COMBO'), ('MEMBER') as t(kind)""")
+    found = {
+        "flash": promotions.flash_sale_lines(orders, lines, offers), "member": promotions.member_sale_lines(orders, lines, cards, offers),
+        "combo": promotions.combo_sale_lines(orders, lines, offers),
+    }
+    assert {name: df.count() for name, df in found.items()} == {"flash": 40, "member": 40, "combo": 80}
+    for df in found.values():
+        assert "Join LeftSemi" in df._jdf.queryExecution().optimizedPlan().toString()
