@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from martlake.operators import audit, reports
 from martlake.operators import promotions
 from martlake.plans import clean
+from martlake.session import TASK_BYTES
+from martlake.sources.tables import Tables
 
 
 def _sales(spark):
@@ -24,6 +26,19 @@ def test_lines_of_a_large_table_are_dealt_to_small_tasks(spark, monkeypatch):
     assert max(r["rows"] for r in per_task) <= 200
 
 
+def test_shuffled_rows_are_merged_to_small_tasks_unless_the_session_chose(spark, tmp_path):
+    before = spark.conf.get(TASK_BYTES, None)
+    try:
+        spark.conf.unset(TASK_BYTES)
+        Tables(spark, str(tmp_path))
+        assert spark.conf.get(TASK_BYTES) == "8m"
+        spark.conf.set(TASK_BYTES, "32m")
+        Tables(spark, str(tmp_path))
+        assert spark.conf.get(TASK_BYTES) == "32m"
+    finally:
+        spark.conf.unset(TASK_BYTES) if before is None else spark.conf.set(TASK_BYTES, before)
+
+
 def test_lines_without_an_order_are_sought_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(clean, "ROWS_PER_TASK", 100)
     lines, orders = _sales(spark)
