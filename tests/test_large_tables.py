@@ -26,6 +26,13 @@ def test_lines_of_a_large_table_are_dealt_to_small_tasks(spark, monkeypatch):
     assert max(r["rows"] for r in per_task) <= 200
 
 
+def test_no_task_gets_over_a_million_lines(spark):
+    lines = spark.range(0, 1_500_000, 1, 1).selectExpr("cast(id div 3 as string) as order_id")
+    per_task = clean.dealt_by(lines, "order_id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 1_500_000
+    assert max(r["count"] for r in per_task) < 1_000_000
+
+
 def test_shuffled_rows_are_merged_to_small_tasks_unless_the_session_chose(spark, tmp_path):
     before = spark.conf.get(TASK_BYTES, None)
     try:
