@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from martlake.operators import audit, reports
 from martlake.operators import promotions
 from martlake.plans import clean
-from martlake.session import TASK_BYTES
+from martlake.session import READ_BYTES, TASK_BYTES
 from martlake.sources.tables import Tables
 
 
@@ -46,6 +46,23 @@ def test_shuffled_rows_are_merged_to_small_tasks_unless_the_session_chose(spark,
         spark.conf.unset(TASK_BYTES) if before is None else spark.conf.set(TASK_BYTES, before)
 
 
+def test_tables_are_read_in_small_splits_unless_the_session_chose(spark, tmp_path):
+    one_task, before = "spark.sql.files.minPartitionNum", spark.conf.get(READ_BYTES, None)
+    spark.range(0, 1_000_000, 1, 1).selectExpr("uuid() as order_id", "'1' as product_id", "1 as qty").write.option(
+        "parquet.block.size", 2 << 20
+    ).parquet(str(tmp_path / "order_lines.parquet"))
+    try:
+        spark.conf.set(one_task, "1")  # as for a table so large that every core has many splits to read
+        spark.conf.unset(READ_BYTES)
+        per_task = Tables(spark, str(tmp_path)).order_lines.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in per_task) == 1_000_000 and max(r["count"] for r in per_task) < 700_000
+        spark.conf.set(READ_BYTES, "64m")
+        assert Tables(spark, str(tmp_path)).order_lines.rdd.getNumPartitions() == 1
+    finally:
+        spark.conf.unset(one_task)
+        spark.conf.unset(READ_BYTES) if before is None else spark.conf.set(READ_BYTES, before)
+
+
 def test_lines_without_an_order_are_sought_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(clean, "ROWS_PER_TASK", 100)
     lines, orders = _sales(spark)
